@@ -514,3 +514,79 @@ def run_season(prepared: PreparedDocs, lake: str) -> DataFrame:
     path = f"{lake}/refined/season"
     Z.write_refined(out, path)
     return spark.read.parquet(path).select("season", "start_date", "end_date")
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -------------
+
+
+def _money_sql(c: str, blank_is_zero: bool, unreadable_is_zero: bool) -> str:
+    text = f"trim(regexp_replace(\"{c}\", '[€£,]', '', 'g'))"
+    readable = f"regexp_full_match({text}, '-?[0-9]+(\\.[0-9]+)?')"
+    other = "0.0" if unreadable_is_zero else "NULL"
+    blank = f"WHEN \"{c}\" IS NULL OR trim(\"{c}\") = '' THEN 0.0 " if blank_is_zero else ""
+    return f"CASE {blank}WHEN {readable} THEN CAST({text} AS DOUBLE) ELSE {other} END"
+
+
+def _gated_sql(table: str) -> str:
+    return f"""WITH b AS (
+  SELECT crawl_id, league_folder, season_folder, CAST(min(fetched_at) AS DATE) AS d,
+         count(DISTINCT team) + max(CASE WHEN team IS NULL THEN 1 ELSE 0 END) AS actual
+  FROM {table} GROUP BY ALL),
+ok AS (
+  SELECT b.*, c.canonical_name,
+         coalesce(c.season_label, '20' || substr(b.season_folder, 1, 2) || '-20' || substr(b.season_folder, 4, 2)) AS label
+  FROM b LEFT JOIN competitions c ON c.landing_folder = b.league_folder AND c.season_folder = b.season_folder
+  WHERE c.expected_clubs IS NULL OR c.expected_clubs = b.actual)"""
+
+
+def _currency_sql(c: str) -> str:
+    return f"CASE WHEN contains(\"{c}\", '€') THEN '€' WHEN contains(\"{c}\", '£') THEN '£' END"
+
+
+_DATE_PARTS_SQL = "CAST(year(ok.d) AS INTEGER) AS year, CAST(month(ok.d) AS INTEGER) AS month, CAST(day(ok.d) AS INTEGER) AS day"
+
+PAYROLLS_LANDING_TO_REFINED_SQL = _gated_sql("payroll_rows") + f"""
+SELECT p.team AS club_name, ok.canonical_name AS league, coalesce(p.season, ok.label) AS season,
+       {_money_sql('gross_w', True, False)} AS gross_week, {_money_sql('gross_y', True, False)} AS gross_year,
+       {_money_sql('gross_keeper', True, False)} AS keeper, {_money_sql('gross_defense', True, False)} AS defense,
+       {_money_sql('gross_midfield', True, False)} AS midfield, {_money_sql('gross_forward', True, False)} AS forward,
+       {_currency_sql('gross_y')} AS currency, {_DATE_PARTS_SQL}
+FROM payroll_rows p JOIN ok USING (crawl_id)
+"""
+
+TRANSFERS_LANDING_TO_REFINED_SQL = _gated_sql("transfer_rows") + f"""
+SELECT p.team AS club_name, ok.canonical_name AS league, coalesce(p.season, ok.label) AS season,
+       {_money_sql('incomes', True, False)} AS income, {_money_sql('expense', True, False)} AS expense,
+       {_money_sql('balance', True, False)} AS balance, {_currency_sql('balance')} AS currency, {_DATE_PARTS_SQL}
+FROM transfer_rows p JOIN ok USING (crawl_id)
+"""
+
+
+def _contract_date_sql(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match(\"{c}\", '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) [0-9]{{1,2}}, [0-9]{{4}}') "
+            f"THEN CAST(try_strptime(\"{c}\", '%b %d, %Y') AS DATE) END")
+
+
+SALARIES_LANDING_TO_REFINED_SQL = _gated_sql("salary_rows") + f"""
+SELECT CASE WHEN p.player_name IS NULL OR p.player_name = '' THEN '0' ELSE p.player_name END AS player_name,
+       CASE WHEN p.team IS NULL OR p.team = '' THEN '0' ELSE p.team END AS club_name,
+       ok.canonical_name AS league, coalesce(p.season, ok.label) AS season,
+       {_money_sql('gross_w', False, True)} AS gross_week, {_money_sql('gross_y', False, True)} AS gross_year,
+       {_contract_date_sql('signed')} AS signed, {_contract_date_sql('expiration')} AS expiration,
+       {_money_sql('gross_remaining', False, True)} AS gross_remaining,
+       {_money_sql('release_clause', False, True)} AS release_clause,
+       {_currency_sql('gross_y')} AS currency, {_DATE_PARTS_SQL}
+FROM salary_rows p JOIN ok USING (crawl_id)
+"""
+
+NEWS_LANDING_TO_REFINED_SQL = """
+WITH r AS (SELECT *, CAST(fetched_at AS DATE) AS d FROM news_rows),
+f AS (SELECT news_slug, url, min(d) AS fd FROM r GROUP BY ALL),
+ok AS (SELECT r.* FROM r JOIN f USING (news_slug, url) WHERE r.d = f.fd)
+SELECT CASE WHEN headline IS NULL OR headline = '' THEN '0' ELSE headline END AS headline,
+       CASE WHEN regexp_full_match(substr(published, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+            THEN CAST(CAST(try_strptime(substr(published, 1, 10), '%Y-%m-%d') AS DATE) AS TIMESTAMP) END AS published,
+       url, array_to_string(list_filter(categories, lambda x: x IS NOT NULL), ',') AS categories,
+       CAST(year(ok.d) AS INTEGER) AS year, CAST(month(ok.d) AS INTEGER) AS month, CAST(day(ok.d) AS INTEGER) AS day
+FROM ok
+"""

@@ -207,3 +207,120 @@ def latest_partition_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).select(F.lit(name).alias("dataset"), "league_folder", "season_folder", "latest_date", "batches")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) -------------
+
+NEWS_DAILY_DELTA_SQL = """
+WITH r AS (SELECT news_slug, url, CAST(fetched_at AS DATE) AS crawl_date FROM news_rows),
+f AS (SELECT news_slug, url, min(crawl_date) AS first_date FROM r GROUP BY ALL)
+SELECT r.news_slug, r.crawl_date, count(*) AS rows, count(DISTINCT r.url) AS urls,
+       count(DISTINCT CASE WHEN r.crawl_date = f.first_date THEN r.url END) AS new_urls
+FROM r JOIN f USING (news_slug, url) GROUP BY ALL
+"""
+
+
+def _drift_sql(table: str, columns: list[str]) -> str:
+    flags = ", ".join(f"CASE WHEN count(\"{c}\") = 0 THEN '{c}' END" for c in columns)
+    return (f"SELECT '{table}' AS table_name, season_folder, count(*) AS rows, "
+            f"list_filter([{flags}], lambda x: x IS NOT NULL) AS empty_columns FROM {table} GROUP BY season_folder")
+
+
+SCHEMA_DRIFT_REPORT_SQL = "\nUNION ALL\n".join(
+    _drift_sql(t, [*TB.CRAWL_CONTEXT, *TB.SCRAPED_COLUMNS[t]]) for t in LANDING_ROW_TABLES
+)
+
+MONEY_PARSE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS dataset, '{c}' AS column_name, "{c}" AS value,
+       CASE WHEN "{c}" IS NULL THEN 'null' WHEN trim("{c}") = '' THEN 'blank' ELSE 'unreadable' END AS outcome,
+       count(*) AS occurrences
+FROM {t}
+WHERE "{c}" IS NULL OR NOT regexp_full_match(trim(regexp_replace("{c}", '[€£,]', '', 'g')), '-?[0-9]+(\\.[0-9]+)?')
+GROUP BY ALL"""
+    for t, cols in MONEY_COLUMNS.items() for c in cols
+)
+
+ALIAS_COVERAGE_REPORT_SQL = """
+WITH names AS (
+  SELECT 'standings' AS feed, r.team.shortName AS name
+  FROM (SELECT unnest(s."table") AS r FROM (SELECT unnest(standings) AS s FROM standings_docs) WHERE s.type = 'TOTAL')
+  UNION ALL SELECT 'finance', team FROM payroll_rows
+  UNION ALL SELECT 'finance', team FROM transfer_rows
+  UNION ALL SELECT 'finance', team FROM salary_rows
+), occ AS (SELECT feed, name, count(*) AS occurrences FROM names WHERE name IS NOT NULL GROUP BY ALL),
+al AS (SELECT feed, alias AS name, count(DISTINCT canonical_name) AS n FROM club_aliases GROUP BY ALL)
+SELECT occ.feed, occ.name, CAST(coalesce(al.n, 0) AS INTEGER) AS canonical_count, occ.occurrences
+FROM occ LEFT JOIN al USING (feed, name) WHERE coalesce(al.n, 0) <> 1
+"""
+
+STANDINGS_TIMELINE_SQL = """
+WITH e AS (
+  SELECT doc_id, CAST(fetched_at AS DATE) AS fetch_date, league_folder,
+         try_strptime(substr(season.startDate, 1, 10), '%Y-%m-%d')::DATE AS season_start,
+         season.currentMatchday AS current_matchday, unnest(standings) AS s
+  FROM standings_docs),
+t AS (SELECT *, unnest(s."table") AS r FROM e WHERE s.type = 'TOTAL')
+SELECT doc_id, fetch_date, league_folder, s."group" AS group_name, season_start, current_matchday,
+       r.position AS position, r.team.id AS team_id, r.team.name AS team_name, r.team.shortName AS short_name,
+       r.playedGames AS playedGames, r.won AS won, r.draw AS draw, r.lost AS lost, r.points AS points,
+       r.goalDifference AS goalDifference
+FROM t
+"""
+
+NEWS_PER_CLUB_SQL = """
+WITH names AS (
+  SELECT DISTINCT canonical_name AS name, canonical_name FROM club_aliases
+  UNION SELECT alias, canonical_name FROM club_aliases WHERE feed = 'standings'),
+cats AS (SELECT url, fetched_at, unnest(categories) AS name FROM news_rows)
+SELECT n.canonical_name, count(DISTINCT c.url) AS articles, min(c.fetched_at) AS first_seen
+FROM cats c JOIN names n ON c.name = n.name GROUP BY ALL
+"""
+
+
+def _verdict_sql(table: str, club: str, required: list[str] | None) -> str:
+    present = " AND ".join(f'count("{c}") > 0' for c in required) if required else "TRUE"
+    return f"""SELECT '{table}' AS dataset, b.crawl_id AS batch_id, b.league_folder, b.batch_date,
+       c.expected_clubs AS expected, b.actual,
+       (c.expected_clubs IS NULL OR c.expected_clubs = b.actual) AND b.present AS passed
+FROM (SELECT crawl_id, league_folder, season_folder, CAST(min(fetched_at) AS DATE) AS batch_date,
+             CAST(count(DISTINCT "{club}") + max(CASE WHEN "{club}" IS NULL THEN 1 ELSE 0 END) AS INTEGER) AS actual,
+             {present} AS present
+      FROM {table} GROUP BY ALL) b
+LEFT JOIN competitions c ON c.landing_folder = b.league_folder AND c.season_folder = b.season_folder"""
+
+
+BATCH_QUALITY_REPORT_SQL = "\nUNION ALL\n".join([
+    _verdict_sql("team_rows", "team_name", None),
+    _verdict_sql("player_overall_rows", "team_name", TB.SCRAPED_COLUMNS["player_overall_rows"]),
+    _verdict_sql("payroll_rows", "team", None),
+    _verdict_sql("transfer_rows", "team", None),
+    _verdict_sql("salary_rows", "team", None),
+    """SELECT 'standings_docs', d.doc_id, d.league_folder, CAST(d.fetched_at AS DATE),
+       c.expected_clubs, d.actual, c.expected_clubs IS NULL OR c.expected_clubs = d.actual
+FROM (SELECT doc_id, league_folder, fetched_at, filters.season AS season_year,
+             CAST(coalesce((SELECT sum(len(coalesce(s."table", []))) FROM (SELECT unnest(coalesce(standings, [])) AS s)
+                            WHERE s.type = 'TOTAL'), 0) AS INTEGER) AS actual
+      FROM standings_docs) d
+LEFT JOIN competitions c ON c.landing_folder = d.league_folder AND substr(c.season_label, 1, 4) = d.season_year""",
+])
+
+SNAPSHOT_CHANGE_REPORT_SQL = """
+WITH b AS (
+  SELECT crawl_id, league_folder, season_folder, min(fetched_at) AS fetched_at, count(*) AS rows
+  FROM player_overall_rows GROUP BY ALL),
+r AS (SELECT *, dense_rank() OVER (PARTITION BY league_folder, season_folder ORDER BY fetched_at) AS rk FROM b),
+p AS (SELECT league_folder, season_folder, rk + 1 AS rk, max(crawl_id) AS prev_id FROM r GROUP BY ALL),
+bp AS (SELECT r.*, p.prev_id FROM r LEFT JOIN p USING (league_folder, season_folder, rk)),
+fp AS (SELECT crawl_id, row(team_name, player_name, match_played, nationality, minutes, position, age, goal,
+                           assist, xG, xAG, season) AS f FROM player_overall_rows),
+nw AS (
+  SELECT bp.crawl_id, count(*) AS new_rows
+  FROM bp JOIN fp ON fp.crawl_id = bp.crawl_id
+  WHERE bp.prev_id IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM fp q WHERE q.crawl_id = bp.prev_id AND q.f IS NOT DISTINCT FROM fp.f)
+  GROUP BY ALL)
+SELECT bp.crawl_id, bp.league_folder, bp.season_folder, CAST(bp.fetched_at AS DATE) AS batch_date, bp.rows,
+       CASE WHEN bp.prev_id IS NULL THEN bp.rows ELSE coalesce(nw.new_rows, 0) END AS new_rows,
+       bp.prev_id IS NOT NULL AND coalesce(nw.new_rows, 0) = 0 AS unchanged
+FROM bp LEFT JOIN nw USING (crawl_id)
+"""

@@ -1,0 +1,53 @@
+"""Compare a Spark result with a DuckDB query over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW \"{name}\" AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    return v
+
+
+def spark_rows(df, columns):
+    return Counter(tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect())
+
+
+def duck_rows(con, sql, columns):
+    rel = con.sql(sql)
+    names = rel.columns
+    idx = [names.index(c) for c in columns]
+    return Counter(tuple(_norm(row[i]) for i in idx) for row in rel.fetchall())
+
+
+def assert_same(df, con, sql, columns=None):
+    columns = columns or df.columns
+    a = spark_rows(df, columns)
+    b = duck_rows(con, sql, columns)
+    only_spark = a - b
+    only_duck = b - a
+    assert not only_spark and not only_duck, (
+        f"spark-only {sum(only_spark.values())}: {list(only_spark)[:3]}; "
+        f"duckdb-only {sum(only_duck.values())}: {list(only_duck)[:3]}")
