@@ -63,6 +63,11 @@ def resolve_written(batches: DataFrame, fingerprints: DataFrame, group_cols: lis
         "written", F.col("prev_id").isNull() | ~F.coalesce(F.col("in_prev"), F.lit(False))
     ).withColumn("match_id", F.when(~F.col("written"), F.col("prev_id")))
     meta = meta.checkpoint()
+    prev_written = F.lag("written").over(Window.partitionBy(*group_cols).orderBy("seq"))
+    needs_direct = meta.withColumn("_pw", prev_written).where(
+        F.col("prev_id").isNotNull() & ~F.col("in_prev") & ~F.col("_pw"))
+    if needs_direct.isEmpty():
+        return meta.select("batch_id", "written", F.col("match_id").alias("unchanged_vs"))
 
     for _ in range(MAX_ROUNDS):
         # The written batch before each batch, under the current decisions.

@@ -455,12 +455,14 @@ def refined_frame(p: Prepared) -> DataFrame:
 def write_zones(p: Prepared, lake: str) -> str:
     """Write raw, trusted and refined zones plus the verdicts; returns the refined path."""
     parts = list(p.partition_cols)
-    Z.write_zone_json(p.raw, f"{lake}/raw/{p.name}", parts)
     trusted = p.refined.select(*[c for c in parts if c not in Z.DATE_PARTS], *REFINED_COLUMNS[p.name], *Z.DATE_PARTS)
-    Z.write_zone_json(trusted, f"{lake}/trusted/{p.name}", parts)
     refined_path = f"{lake}/refined/{p.name}"
-    Z.write_refined(refined_frame(p), refined_path)
-    p.verdicts.write.mode("overwrite").parquet(f"{lake}/verdicts/{p.name}")
+    Z.run_concurrently(
+        lambda: Z.write_zone_json(p.raw, f"{lake}/raw/{p.name}", parts),
+        lambda: Z.write_zone_json(trusted, f"{lake}/trusted/{p.name}", parts),
+        lambda: Z.write_refined(refined_frame(p), refined_path),
+        lambda: p.verdicts.write.mode("overwrite").parquet(f"{lake}/verdicts/{p.name}"),
+    )
     return refined_path
 
 
@@ -477,16 +479,19 @@ def run_league(prepared: PreparedDocs, lake: str) -> DataFrame:
     spark = prepared.docs.sparkSession
     raw = _with_date_parts(prepared.docs).drop("season_label", "league_name", "batch_date", "group_name",
                                                "season_year", "season_folder")
-    Z.write_zone_json(raw, f"{lake}/raw/standings_docs",
-                      ["league_folder", *Z.DATE_PARTS])
+    raw_write = lambda: Z.write_zone_json(raw, f"{lake}/raw/standings_docs", ["league_folder", *Z.DATE_PARTS])
     trusted = _with_date_parts(prepared.docs.select(
         "doc_id", "league_folder", "group_name", "season_year", "batch_date",
         F.col("area.name").alias("country"), F.col("competition.name").alias("league_name"),
         F.col("competition.type").alias("type"), F.col("season.startDate").alias("start_date"),
         F.col("season.endDate").alias("end_date"), F.col("season.currentMatchday").alias("current_matchday"),
     ))
-    Z.write_zone_json(trusted.drop("batch_date"), f"{lake}/trusted/standings_docs", ["league_folder", *Z.DATE_PARTS])
-    prepared.verdicts.write.mode("overwrite").parquet(f"{lake}/verdicts/standings_docs")
+    Z.run_concurrently(
+        raw_write,
+        lambda: Z.write_zone_json(trusted.drop("batch_date"), f"{lake}/trusted/standings_docs",
+                                  ["league_folder", *Z.DATE_PARTS]),
+        lambda: prepared.verdicts.write.mode("overwrite").parquet(f"{lake}/verdicts/standings_docs"),
+    )
     path = f"{lake}/refined/league"
     rows = league_rows(prepared)
     from pyspark.sql import types as T

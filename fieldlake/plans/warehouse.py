@@ -231,8 +231,7 @@ def write_lake(spark: SparkSession, tables_dir: str, lake: str) -> dict:
         "player_defending_rows": L.prepare_player_defending(spark, tables_dir),
         "news_rows": L.prepare_news(spark, tables_dir),
     }
-    for p in preps.values():
-        L.write_zones(p, lake)
+    Z.run_concurrently(*[(lambda p=p: L.write_zones(p, lake)) for p in preps.values()])
     preps["standings"] = docs
     return preps
 

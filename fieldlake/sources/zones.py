@@ -18,22 +18,47 @@ DATE_PARTS = ["year", "month", "day"]
 ZONE_PARTITIONS = ["league", "season", *DATE_PARTS]
 
 
+def run_concurrently(*writes) -> None:
+    """Run independent write jobs at the same time from driver threads.
+
+    Each write is its own Spark job; the scheduler interleaves their tasks, and
+    the per-partition file commits of one job no longer wait for another."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(writes) == 1:
+        writes[0]()
+        return
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
+
+
 def _overwrite_dynamic(df: DataFrame):
     return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def for_partitioned_write(df: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Group rows by their output partition before a partitioned write, so each
+    folder gets few files.  A rebalance (not a plain repartition) lets adaptive
+    execution split a hot partition over several tasks and merge small ones."""
+    return df.hint("rebalance", *partition_cols)
+
+
 def write_zone_json(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace the written partitions of a JSON Lines zone."""
-    _overwrite_dynamic(df).partitionBy(*partition_cols).json(path)
+    _overwrite_dynamic(for_partitioned_write(df, partition_cols)).partitionBy(*partition_cols).json(path)
 
 
 def write_refined(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
     """Replace each load date's partition of a refined Parquet dataset."""
-    _overwrite_dynamic(df).partitionBy(*(partition_cols or DATE_PARTS)).parquet(path)
+    cols = partition_cols or DATE_PARTS
+    _overwrite_dynamic(for_partitioned_write(df, cols)).partitionBy(*cols).parquet(path)
 
 
 def append_parquet(df: DataFrame, path: str, partition_cols: list[str] | None = None) -> None:
     """Add files to a partitioned Parquet dataset."""
+    if partition_cols:
+        df = for_partitioned_write(df, partition_cols)
     w = df.write.mode("append")
     if partition_cols:
         w = w.partitionBy(*partition_cols)
