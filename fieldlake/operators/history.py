@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -57,10 +56,21 @@ class ConflictingRowsError(ValueError):
     """Two different rows for one key on one load date."""
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Cut lineage: a reliable checkpoint into the shared checkpoint folder."""
+    from fieldlake.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def collapse_repeats(rows: DataFrame, spec: Scd2Spec, date_col: str = "load_date",
                      check: bool = True) -> DataFrame:
-    """Collapse exact repeats per load date; fail on two different rows for one key."""
-    d = rows.select(*spec.value_cols, date_col).distinct()
+    """Collapse exact repeats per load date; fail on two different rows for one key.
+
+    The collapsed rows are materialized once, so the conflict check and the
+    history that follows do not recompute the plan that produced them."""
+    d = _materialize(rows.select(*spec.value_cols, date_col).distinct())
     if check:
         bad = d.groupBy(*spec.keys, date_col).count().where(F.col("count") > 1).limit(1).collect()
         if bad:
@@ -126,10 +136,6 @@ class StoreState:
     segments: list[int] = field(default_factory=list)  # versions holding closed rows
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 class Scd2Store:
     """A versioned type-2 table on a shared file system path."""
 
@@ -184,9 +190,6 @@ class Scd2Store:
         meta = json.loads(self._read_text(f"v={best}/{META}") or "{}")
         return StoreState(best, meta.get("max_id", 0), meta.get("watermark"), meta.get("segments", []))
 
-    def _schema(self):
-        return None
-
     def read(self) -> DataFrame | None:
         """All versions of the latest complete table version, or None before the first."""
         st = self.state()
@@ -208,9 +211,9 @@ class Scd2Store:
         st = self.state()
         if st.watermark is not None:
             rows = rows.where(F.col(date_col) > F.lit(dt.date.fromisoformat(st.watermark)))
-        if rows.isEmpty():
-            return st
         batch = collapse_repeats(rows, spec, date_col)
+        if batch.isEmpty():
+            return st
         if st.version:
             cur = self.spark.read.parquet(f"{self.path}/v={st.version}/current")
             seeds = cur.select(*spec.value_cols, F.col("valid_from").alias(date_col), spec.id_col,
@@ -229,13 +232,12 @@ class Scd2Store:
             F.coalesce(nxt, F.lit(OPEN_END)).alias("valid_to"),
             nxt.isNull().alias("is_current"),
         )
-        cp = self.spark.sparkContext.getCheckpointDir()
-        versions = versions.checkpoint() if cp else versions.cache()
+        versions = _materialize(versions)
         new_ids = assign_dense_ids(versions.where(~F.col("_seed")).drop(spec.id_col), "valid_from",
                                    list(spec.keys), spec.id_col, offset=st.max_id)
         kept = versions.where(F.col("_seed"))
         allv = kept.drop("_seed").unionByName(new_ids.drop("_seed")).select(*spec.published())
-        allv = allv.checkpoint() if cp else allv.cache()
+        allv = _materialize(allv)
         n = st.version + 1
         vdir = f"{self.path}/v={n}"
         allv.where("is_current").write.mode("overwrite").parquet(f"{vdir}/current")
