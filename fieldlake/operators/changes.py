@@ -39,6 +39,23 @@ def subset_of(fingerprints: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def compare_with(fingerprints: DataFrame, pairs: DataFrame) -> DataFrame:
+    """For each ``(batch_id, ref_id)`` pair: ``subset`` (every fingerprint of the
+    batch is in the reference) and ``superset`` (every fingerprint of the
+    reference is in the batch)."""
+    own = fingerprints.join(pairs.select("batch_id", "ref_id"), "batch_id")
+    ref = fingerprints.select(F.col("batch_id").alias("ref_id"), "fp")
+    missing = own.join(ref, ["ref_id", "fp"], "left_anti").groupBy("batch_id").agg(F.count(F.lit(1)).alias("m1"))
+    ref_of = ref.join(pairs.select("batch_id", "ref_id"), "ref_id")
+    extra = ref_of.join(fingerprints, ["batch_id", "fp"], "left_anti").groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("m2"))
+    return pairs.join(missing, "batch_id", "left").join(extra, "batch_id", "left").select(
+        "batch_id", "ref_id",
+        (F.coalesce(F.col("m1"), F.lit(0)) == 0).alias("subset"),
+        (F.coalesce(F.col("m2"), F.lit(0)) == 0).alias("superset"),
+    )
+
+
 def resolve_written(batches: DataFrame, fingerprints: DataFrame, group_cols: list[str],
                     order_cols: list[str]) -> DataFrame:
     """Decide which batches are written.
@@ -58,30 +75,40 @@ def resolve_written(batches: DataFrame, fingerprints: DataFrame, group_cols: lis
         "seq", F.row_number().over(w)
     ).withColumn("prev_id", F.lag("batch_id").over(w))
     pairs = meta.where(F.col("prev_id").isNotNull()).select("batch_id", F.col("prev_id").alias("ref_id"))
-    in_prev = subset_of(fingerprints, pairs).select("batch_id", F.col("subset").alias("in_prev"))
+    in_prev = compare_with(fingerprints, pairs).select(
+        "batch_id", F.col("subset").alias("in_prev"), (F.col("subset") & F.col("superset")).alias("eq_prev"))
     meta = meta.join(in_prev, "batch_id", "left").withColumn(
         "written", F.col("prev_id").isNull() | ~F.coalesce(F.col("in_prev"), F.lit(False))
     ).withColumn("match_id", F.when(~F.col("written"), F.col("prev_id")))
     meta = meta.checkpoint()
-    prev_written = F.lag("written").over(Window.partitionBy(*group_cols).orderBy("seq"))
-    needs_direct = meta.withColumn("_pw", prev_written).where(
-        F.col("prev_id").isNotNull() & ~F.col("in_prev") & ~F.col("_pw"))
-    if needs_direct.isEmpty():
-        return meta.select("batch_id", "written", F.col("match_id").alias("unchanged_vs"))
 
     for _ in range(MAX_ROUNDS):
         # The written batch before each batch, under the current decisions.
-        before = Window.partitionBy(*group_cols).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+        ordered = Window.partitionBy(*group_cols).orderBy("seq")
+        before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+        # Skipped batches that are a strict subset of their predecessor, counted so far.
+        strict = F.sum((~F.col("written") & ~F.coalesce(F.col("eq_prev"), F.lit(False))).cast("int")).over(upto)
         with_anchor = meta.withColumn(
             "anchor_id", F.last(F.when(F.col("written"), F.col("batch_id")), ignorenulls=True).over(before)
-        ).withColumn("prev_written", F.lag("written").over(Window.partitionBy(*group_cols).orderBy("seq")))
-        # Batches not contained in a skipped predecessor need one direct comparison.
+        ).withColumn("prev_written", F.lag("written").over(ordered)).withColumn("_strict", strict)
+        anchor_strict = with_anchor.select(F.col("batch_id").alias("anchor_id"),
+                                           F.col("_strict").alias("_anchor_strict"))
+        with_anchor = with_anchor.withColumn("_prev_strict", F.lag("_strict").over(ordered)).join(
+            anchor_strict, "anchor_id", "left")
+        # A batch not contained in a skipped predecessor needs one direct comparison
+        # with the written batch before it, unless every skipped batch since then
+        # equals its predecessor (then the written batch holds the same rows as
+        # the predecessor, and the batch is not contained in it either).
         residual = with_anchor.where(
             F.col("prev_id").isNotNull() & ~F.col("in_prev") & ~F.col("prev_written")
+            & (F.col("_prev_strict") > F.col("_anchor_strict"))
         ).select("batch_id", F.col("anchor_id").alias("ref_id"))
+        if residual.isEmpty():
+            break
         tested = subset_of(fingerprints, residual)
         updated = with_anchor.join(tested, "batch_id", "left").select(
-            *keep, "seq", "prev_id", "in_prev",
+            *keep, "seq", "prev_id", "in_prev", "eq_prev",
             F.when(F.col("ref_id").isNotNull(), ~F.col("subset")).otherwise(
                 F.col("prev_id").isNull() | ~F.col("in_prev")).alias("written"),
             F.when(F.col("ref_id").isNotNull() & F.col("subset"), F.col("ref_id"))
@@ -99,14 +126,6 @@ def resolve_written(batches: DataFrame, fingerprints: DataFrame, group_cols: lis
     return meta.select("batch_id", "written", F.col("match_id").alias("unchanged_vs"))
 
 
-def chained_prev_written(meta_written: DataFrame, group_cols: list[str], order_cols: list[str]) -> DataFrame:
-    """For every batch, the latest earlier batch of its group that was written."""
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    return meta_written.withColumn(
-        "prev_written_id", F.last(F.when(F.col("written"), F.col("batch_id")), ignorenulls=True).over(w)
-    )
-
-
 def new_rows_only(rows: DataFrame, key_cols: list[str], scope_cols: list[str], date_col: str) -> DataFrame:
     """Rows whose key never occurs in the same scope on an earlier date.
 
