@@ -34,7 +34,7 @@ def batch_verdicts(
     the batch (an older file variant that lacks a field fails).
     """
     aggs = [
-        F.min("fetched_at").alias("fetched_at"),
+        F.min(F.struct("fetched_at", "league_folder", "season_folder")).alias("_first"),
         distinct_with_null(club_col).alias("actual"),
     ]
     if required_columns:
@@ -43,7 +43,12 @@ def batch_verdicts(
         for p in present[1:]:
             all_present = all_present & p
         aggs.append(all_present.alias("columns_present"))
-    per_batch = rows.groupBy(batch_col, "league_folder", "season_folder").agg(*aggs)
+    # A batch is one crawl id's rows; its folders and date are those of its
+    # earliest row, so a stray row under another folder stays in its batch.
+    per_batch = rows.groupBy(batch_col).agg(*aggs).select(
+        batch_col, "actual", *(["columns_present"] if required_columns else []),
+        F.col("_first.fetched_at").alias("fetched_at"), F.col("_first.league_folder").alias("league_folder"),
+        F.col("_first.season_folder").alias("season_folder"))
     joined = per_batch.join(
         expectations.select("league_folder", "season_folder", "expected"),
         ["league_folder", "season_folder"],

@@ -58,9 +58,10 @@ def _batch_meta(verdicts: DataFrame, expectations: DataFrame) -> DataFrame:
 def _accepted_rows(rows: DataFrame, written: DataFrame) -> DataFrame:
     """Landing rows of written batches, with the batch context attached."""
     meta = written.select(
-        F.col("batch_id").alias("crawl_id"), "batch_date", "league_name", "season_label"
+        F.col("batch_id").alias("crawl_id"), "league_folder", "season_folder", "batch_date", "league_name",
+        "season_label",
     )
-    return rows.join(meta, "crawl_id")
+    return rows.drop("league_folder", "season_folder").join(meta, "crawl_id")
 
 
 def _change_detected(spark: SparkSession, rows: DataFrame, verdicts: DataFrame,
@@ -245,11 +246,14 @@ def prepare_player_defending(spark: SparkSession, tables_dir: str) -> Prepared:
 
 def prepare_news(spark: SparkSession, tables_dir: str) -> Prepared:
     """Articles never seen before in their feed, typed."""
-    rows = TB.read_table(spark, tables_dir, "news_rows").withColumn("batch_date", F.to_date("fetched_at"))
+    raw_rows = TB.read_table(spark, tables_dir, "news_rows")
+    batches = raw_rows.groupBy(F.col("crawl_id").alias("batch_id")).agg(
+        F.min(F.struct("fetched_at", "news_slug")).alias("_first")
+    ).select("batch_id", F.col("_first.fetched_at").alias("fetched_at"), F.col("_first.news_slug").alias("news_slug"),
+             F.to_date(F.col("_first.fetched_at")).alias("batch_date"))
+    rows = raw_rows.drop("news_slug").join(
+        batches.select(F.col("batch_id").alias("crawl_id"), "news_slug", "batch_date"), "crawl_id")
     fresh = changes.new_rows_only(rows, ["url"], ["news_slug"], "batch_date")
-    batches = rows.groupBy(F.col("crawl_id").alias("batch_id"), "news_slug").agg(
-        F.min("fetched_at").alias("fetched_at"), F.min("batch_date").alias("batch_date")
-    )
     verdicts = batches.select(
         "batch_id", F.col("news_slug").alias("league_folder"), F.lit(None).cast("string").alias("season_folder"),
         "fetched_at", "batch_date", F.lit(None).cast("int").alias("expected"),
@@ -533,10 +537,11 @@ def _money_sql(c: str, blank_is_zero: bool, unreadable_is_zero: bool) -> str:
 
 
 def _gated_sql(table: str) -> str:
-    return f"""WITH b AS (
-  SELECT crawl_id, league_folder, season_folder, CAST(min(fetched_at) AS DATE) AS d,
+    return f"""WITH b0 AS (
+  SELECT crawl_id, min({{'t': fetched_at, 'l': league_folder, 's': season_folder}}) AS f,
          count(DISTINCT team) + max(CASE WHEN team IS NULL THEN 1 ELSE 0 END) AS actual
-  FROM {table} GROUP BY ALL),
+  FROM {table} GROUP BY crawl_id),
+b AS (SELECT crawl_id, f.l AS league_folder, f.s AS season_folder, CAST(f.t AS DATE) AS d, actual FROM b0),
 ok AS (
   SELECT b.*, c.canonical_name,
          coalesce(c.season_label, '20' || substr(b.season_folder, 1, 2) || '-20' || substr(b.season_folder, 4, 2)) AS label
@@ -585,7 +590,9 @@ FROM salary_rows p JOIN ok USING (crawl_id)
 """
 
 NEWS_LANDING_TO_REFINED_SQL = """
-WITH r AS (SELECT *, CAST(fetched_at AS DATE) AS d FROM news_rows),
+WITH b AS (SELECT crawl_id, min({'t': fetched_at, 's': news_slug}) AS f FROM news_rows GROUP BY crawl_id),
+r AS (SELECT n.* EXCLUDE (news_slug), b.f.s AS news_slug, CAST(b.f.t AS DATE) AS d
+      FROM news_rows n JOIN b USING (crawl_id)),
 f AS (SELECT news_slug, url, min(d) AS fd FROM r GROUP BY ALL),
 ok AS (SELECT r.* FROM r JOIN f USING (news_slug, url) WHERE r.d = f.fd)
 SELECT CASE WHEN headline IS NULL OR headline = '' THEN '0' ELSE headline END AS headline,

@@ -148,8 +148,10 @@ def snapshot_change_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = TB.read_table(spark, tables_dir, "player_overall_rows")
     scraped = TB.SCRAPED_COLUMNS["player_overall_rows"]
     fp = rows.select("crawl_id", V.row_fingerprint(*scraped).alias("fp"))
-    batches = rows.groupBy("crawl_id", "league_folder", "season_folder").agg(
-        F.min("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("rows"))
+    batches = rows.groupBy("crawl_id").agg(
+        F.min(F.struct("fetched_at", "league_folder", "season_folder")).alias("_first"),
+        F.count(F.lit(1)).alias("rows"),
+    ).select("crawl_id", "rows", "_first.fetched_at", "_first.league_folder", "_first.season_folder")
     g = ["league_folder", "season_folder"]
     ranked = batches.withColumn("_r", F.dense_rank().over(Window.partitionBy(*g).orderBy("fetched_at")))
     prev = ranked.groupBy(*g, "_r").agg(F.max("crawl_id").alias("prev_id")) \
@@ -282,10 +284,12 @@ def _verdict_sql(table: str, club: str, required: list[str] | None) -> str:
     return f"""SELECT '{table}' AS dataset, b.crawl_id AS batch_id, b.league_folder, b.batch_date,
        c.expected_clubs AS expected, b.actual,
        (c.expected_clubs IS NULL OR c.expected_clubs = b.actual) AND b.present AS passed
-FROM (SELECT crawl_id, league_folder, season_folder, CAST(min(fetched_at) AS DATE) AS batch_date,
-             CAST(count(DISTINCT "{club}") + max(CASE WHEN "{club}" IS NULL THEN 1 ELSE 0 END) AS INTEGER) AS actual,
-             {present} AS present
-      FROM {table} GROUP BY ALL) b
+FROM (SELECT crawl_id, f.l AS league_folder, f.s AS season_folder, CAST(f.t AS DATE) AS batch_date, actual, present
+      FROM (SELECT crawl_id, min({{'t': fetched_at, 'l': league_folder, 's': season_folder}}) AS f,
+                   CAST(count(DISTINCT "{club}") + max(CASE WHEN "{club}" IS NULL THEN 1 ELSE 0 END) AS INTEGER)
+                     AS actual,
+                   {present} AS present
+            FROM {table} GROUP BY crawl_id)) b
 LEFT JOIN competitions c ON c.landing_folder = b.league_folder AND c.season_folder = b.season_folder"""
 
 
@@ -305,9 +309,10 @@ LEFT JOIN competitions c ON c.landing_folder = d.league_folder AND substr(c.seas
 ])
 
 SNAPSHOT_CHANGE_REPORT_SQL = """
-WITH b AS (
-  SELECT crawl_id, league_folder, season_folder, min(fetched_at) AS fetched_at, count(*) AS rows
-  FROM player_overall_rows GROUP BY ALL),
+WITH b0 AS (
+  SELECT crawl_id, min({'t': fetched_at, 'l': league_folder, 's': season_folder}) AS f, count(*) AS rows
+  FROM player_overall_rows GROUP BY crawl_id),
+b AS (SELECT crawl_id, f.l AS league_folder, f.s AS season_folder, f.t AS fetched_at, rows FROM b0),
 r AS (SELECT *, dense_rank() OVER (PARTITION BY league_folder, season_folder ORDER BY fetched_at) AS rk FROM b),
 p AS (SELECT league_folder, season_folder, rk + 1 AS rk, max(crawl_id) AS prev_id FROM r GROUP BY ALL),
 bp AS (SELECT r.*, p.prev_id FROM r LEFT JOIN p USING (league_folder, season_folder, rk)),
