@@ -126,6 +126,12 @@ def row_fingerprint(*cols: str) -> Column:
     return F.unhex(F.md5(F.concat(*parts)))
 
 
+def json_fingerprint(*cols: str) -> Column:
+    """MD5 of the chosen columns as JSON: depends on names, order and types; NULL
+    fields are left out of the JSON."""
+    return F.md5(F.to_json(F.struct(*[F.col(c) for c in cols])))
+
+
 def key_hash(c: Column | str) -> Column:
     """MD5 of a text key such as a URL, without normalisation."""
     return F.md5(_c(c))

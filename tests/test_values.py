@@ -65,3 +65,10 @@ def test_fingerprint_is_null_safe(spark):
     df = spark.createDataFrame([(None, "x"), ("x", None), (None, "x")], "a string, b string")
     fps = [r[0] for r in df.select(V.row_fingerprint("a", "b")).collect()]
     assert fps[0] == fps[2] and fps[0] != fps[1]
+
+
+def test_json_fingerprint_and_key_hash(spark):
+    df = spark.createDataFrame([(1, "x", "https://a.example/1")], "a int, b string, u string")
+    r = df.select(V.json_fingerprint("a", "b").alias("f"), V.key_hash("u").alias("k")).first()
+    assert r["f"] == "75a6ce4be04f5075316047b75a98d8eb"
+    assert len(r["k"]) == 32
