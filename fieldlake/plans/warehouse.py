@@ -8,8 +8,6 @@ agree on what was written.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +15,6 @@ from pyspark.sql import types as T
 from fieldlake.functions import values as V
 from fieldlake.operators import history as H
 from fieldlake.plans import landing as L
-from fieldlake.sources import tables as TB
 from fieldlake.sources import zones as Z
 
 CLUB_INFO = H.Scd2Spec(
@@ -217,22 +214,33 @@ LEAGUE_RENAMES = {"country": "area"}
 
 
 def write_lake(spark: SparkSession, tables_dir: str, lake: str) -> dict:
-    """Run every landing feed into the lake; returns the prepared plans."""
+    """Run every landing feed into the lake; returns the prepared plans.
+
+    Feeds are independent (the club table only needs the standings decisions),
+    so each feed's preparation and writes run as concurrent jobs."""
     docs = L.prepare_standings(spark, tables_dir)
-    L.run_league(docs, lake)
-    L.run_season(docs, lake)
-    preps = {
-        "team_rows": L.prepare_team(spark, tables_dir, docs),
-        "transfer_rows": L.prepare_transfers(spark, tables_dir),
-        "payroll_rows": L.prepare_payrolls(spark, tables_dir),
-        "salary_rows": L.prepare_salaries(spark, tables_dir),
-        "player_overall_rows": L.prepare_player_overall(spark, tables_dir),
-        "player_attacking_rows": L.prepare_player_attacking(spark, tables_dir),
-        "player_defending_rows": L.prepare_player_defending(spark, tables_dir),
-        "news_rows": L.prepare_news(spark, tables_dir),
+    makers = {
+        "team_rows": lambda: L.prepare_team(spark, tables_dir, docs),
+        "transfer_rows": lambda: L.prepare_transfers(spark, tables_dir),
+        "payroll_rows": lambda: L.prepare_payrolls(spark, tables_dir),
+        "salary_rows": lambda: L.prepare_salaries(spark, tables_dir),
+        "player_overall_rows": lambda: L.prepare_player_overall(spark, tables_dir),
+        "player_attacking_rows": lambda: L.prepare_player_attacking(spark, tables_dir),
+        "player_defending_rows": lambda: L.prepare_player_defending(spark, tables_dir),
+        "news_rows": lambda: L.prepare_news(spark, tables_dir),
     }
-    Z.run_concurrently(*[(lambda p=p: L.write_zones(p, lake)) for p in preps.values()])
-    preps["standings"] = docs
+    preps: dict = {"standings": docs}
+
+    def feed(name: str) -> None:
+        p = makers[name]()
+        L.write_zones(p, lake)
+        preps[name] = p
+
+    Z.run_concurrently(
+        lambda: L.run_league(docs, lake),
+        lambda: L.run_season(docs, lake),
+        *[(lambda n=n: feed(n)) for n in makers],
+    )
     return preps
 
 

@@ -8,7 +8,6 @@ changes), and returns the stream's output as stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fieldlake.operators import history as H
 from fieldlake.operators import quality
