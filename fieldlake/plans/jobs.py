@@ -193,11 +193,12 @@ def _finance_names(spark: SparkSession, tables_dir: str, df: DataFrame) -> DataF
 
 def club_season_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per club and season: standing, transfer balance and wage bill."""
-    info = WH.history(spark, tables_dir, "club_info").where("is_current").select(
+    h = WH.histories(spark, tables_dir, ["club_info", "club_transfer", "club_expense"])
+    info = h["club_info"].where("is_current").select(
         "club_name", "season", F.col("league").alias("l1"), "point", "position", "manager")
-    tr = _finance_names(spark, tables_dir, WH.history(spark, tables_dir, "club_transfer").where("is_current")).select(
+    tr = _finance_names(spark, tables_dir, h["club_transfer"].where("is_current")).select(
         "club_name", "season", F.col("league").alias("l2"), "income", "expense", "balance")
-    ex = _finance_names(spark, tables_dir, WH.history(spark, tables_dir, "club_expense").where("is_current")).select(
+    ex = _finance_names(spark, tables_dir, h["club_expense"].where("is_current")).select(
         "club_name", "season", F.col("league").alias("l3"), "gross_year", "currency")
     j = info.join(tr, ["club_name", "season"], "full").join(ex, ["club_name", "season"], "full")
     return j.select("club_name", "season", F.coalesce("l1", "l2", "l3").alias("league"), "point", "position",
@@ -207,13 +208,12 @@ def club_season_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_season_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per current player version with attacking, defending and salary figures."""
     keys = ["club_name", "player_name", "season"]
-    info = WH.history(spark, tables_dir, "player_info").where("is_current").select(
-        *keys, "match_played", "minutes", "goal", "xG")
-    att = WH.history(spark, tables_dir, "player_attacking_fact").where("is_current").select(*keys, "sca", "gca")
-    dfn = WH.history(spark, tables_dir, "player_defending_fact").where("is_current").select(
-        *keys, "tkl", "interception")
-    sal = _finance_names(spark, tables_dir, WH.history(spark, tables_dir, "player_salary").where("is_current")) \
-        .select(*keys, "gross_year")
+    h = WH.histories(spark, tables_dir, ["player_info", "player_attacking_fact", "player_defending_fact",
+                                         "player_salary"])
+    info = h["player_info"].where("is_current").select(*keys, "match_played", "minutes", "goal", "xG")
+    att = h["player_attacking_fact"].where("is_current").select(*keys, "sca", "gca")
+    dfn = h["player_defending_fact"].where("is_current").select(*keys, "tkl", "interception")
+    sal = _finance_names(spark, tables_dir, h["player_salary"].where("is_current")).select(*keys, "gross_year")
     j = info.join(att, keys, "left").join(dfn, keys, "left").join(sal, keys, "left")
     return j.select(*keys, "match_played", "minutes", "goal", "xG", "sca", "gca", "tkl", "interception",
                     "gross_year")
@@ -231,8 +231,9 @@ def history_integrity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         "player_defending_fact": "core_player_defending_scd2", "player_salary": "core_player_salary_scd2",
     }
     rows = []
+    built = WH.histories(spark, tables_dir, list(WH.VERSIONED))
     for table, (spec, _) in WH.VERSIONED.items():
-        h = WH.history(spark, tables_dir, table)
+        h = built[table]
         keys = list(spec.keys)
         per_key = h.groupBy(*keys).agg(F.sum(F.col("is_current").cast("int")).alias("cur"))
         # Versions of a key sorted by start overlap exactly when one starts before

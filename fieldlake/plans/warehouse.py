@@ -100,6 +100,18 @@ def history(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     return H.full_history(refined_rows(spark, tables_dir, table), spec)
 
 
+def histories(spark: SparkSession, tables_dir: str, tables: list[str]) -> dict[str, DataFrame]:
+    """Several full histories, built as concurrent jobs (each materializes its
+    collapsed input once)."""
+    out: dict[str, DataFrame] = {}
+
+    def build(t: str) -> None:
+        out[t] = history(spark, tables_dir, t)
+
+    Z.run_concurrently(*[(lambda t=t: build(t)) for t in tables])
+    return out
+
+
 def merge_into_store(spark: SparkSession, store_path: str, table: str, rows: DataFrame) -> DataFrame:
     """Merge dated refined rows into a stored versioned table and read it back."""
     spec, _ = VERSIONED[table]
