@@ -29,7 +29,7 @@ MAX_ROUNDS = 200
 
 def subset_of(fingerprints: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each ``(batch_id, ref_id)`` pair: are all fingerprints of the batch
-    also fingerprints of the reference batch?  ``fingerprints`` holds distinct
+    also fingerprints of the other batch?  ``fingerprints`` holds distinct
     ``(batch_id, fp)`` rows."""
     own = fingerprints.join(pairs.select("batch_id", "ref_id"), "batch_id")
     ref = fingerprints.select(F.col("batch_id").alias("ref_id"), "fp")
@@ -41,8 +41,8 @@ def subset_of(fingerprints: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def compare_with(fingerprints: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each ``(batch_id, ref_id)`` pair: ``subset`` (every fingerprint of the
-    batch is in the reference) and ``superset`` (every fingerprint of the
-    reference is in the batch)."""
+    batch is in the other) and ``superset`` (every fingerprint of the
+    other is in the batch)."""
     own = fingerprints.join(pairs.select("batch_id", "ref_id"), "batch_id")
     ref = fingerprints.select(F.col("batch_id").alias("ref_id"), "fp")
     missing = own.join(ref, ["ref_id", "fp"], "left_anti").groupBy("batch_id").agg(F.count(F.lit(1)).alias("m1"))

@@ -525,7 +525,7 @@ def run_season(prepared: PreparedDocs, lake: str) -> DataFrame:
     return spark.read.parquet(path).select("season", "start_date", "end_date")
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -------------
+# --- SQL stating the expected result (DuckDB, tables registered as views by name) ------
 
 
 def _money_sql(c: str, blank_is_zero: bool, unreadable_is_zero: bool) -> str:

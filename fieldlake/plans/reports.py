@@ -211,7 +211,7 @@ def latest_partition_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) -------------
+# --- SQL stating the expected result (DuckDB, tables registered as views by name) ------
 
 NEWS_DAILY_DELTA_SQL = """
 WITH r AS (SELECT news_slug, url, CAST(fetched_at AS DATE) AS crawl_date FROM news_rows),
