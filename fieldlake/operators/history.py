@@ -11,7 +11,8 @@ A history row is one version of a key: its business columns plus ``id``,
   with the current version).  ``lead`` closes each version.
 * ``assign_dense_ids`` numbers versions 1..N without gaps, larger for a later
   ``valid_from``, without a global sort in one task: versions are spread over
-  ``(valid_from, hash bucket)`` cells, cell sizes give offsets, and numbering
+  ``(valid_from, hash bucket)`` cells (a date holding a large share of versions is
+  split over the buckets), cell sizes give offsets, and numbering
   happens within each cell.
 * ``Scd2Store`` keeps a table as numbered versions beside each other.  A merge
   reads the current rows of the latest complete version, applies the new load
@@ -30,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 OPEN_END = dt.date(9999, 12, 31)
-ID_BUCKETS = 64
+ID_BUCKETS = 256
 
 
 @dataclass(frozen=True)
