@@ -456,6 +456,11 @@ def refined_frame(p: Prepared) -> DataFrame:
     return p.refined.select(*REFINED_COLUMNS[p.name], *Z.DATE_PARTS)
 
 
+def write_verdicts(verdicts: DataFrame, path: str) -> None:
+    """Verdicts per batch, replacing only the batch dates being written."""
+    Z.write_refined(verdicts, path, ["batch_date"])
+
+
 def write_zones(p: Prepared, lake: str) -> str:
     """Write raw, trusted and refined zones plus the verdicts; returns the refined path."""
     parts = list(p.partition_cols)
@@ -465,7 +470,7 @@ def write_zones(p: Prepared, lake: str) -> str:
         lambda: Z.write_zone_json(p.raw, f"{lake}/raw/{p.name}", parts),
         lambda: Z.write_zone_json(trusted, f"{lake}/trusted/{p.name}", parts),
         lambda: Z.write_refined(refined_frame(p), refined_path),
-        lambda: p.verdicts.write.mode("overwrite").parquet(f"{lake}/verdicts/{p.name}"),
+        lambda: write_verdicts(p.verdicts, f"{lake}/verdicts/{p.name}"),
     )
     return refined_path
 
@@ -494,7 +499,7 @@ def run_league(prepared: PreparedDocs, lake: str) -> DataFrame:
         raw_write,
         lambda: Z.write_zone_json(trusted.drop("batch_date"), f"{lake}/trusted/standings_docs",
                                   ["league_folder", *Z.DATE_PARTS]),
-        lambda: prepared.verdicts.write.mode("overwrite").parquet(f"{lake}/verdicts/standings_docs"),
+        lambda: write_verdicts(prepared.verdicts, f"{lake}/verdicts/standings_docs"),
     )
     path = f"{lake}/refined/league"
     rows = league_rows(prepared)
