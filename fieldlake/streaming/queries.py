@@ -94,3 +94,43 @@ def core_refresh_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     if out is None:
         return H.full_history(WH.dated(arrivals), WH.CLUB_INFO)
     return out
+
+
+# --- SQL stating the expected result (DuckDB, tables registered as views by name) ------
+
+NEWS_STREAM_UNSEEN_SQL = """
+SELECT news_slug, url, fetched_at AS first_seen, headline, published FROM (
+  SELECT *, row_number() OVER (PARTITION BY news_slug, url
+                               ORDER BY fetched_at, headline IS NULL, headline, published) AS rn
+  FROM news_rows) WHERE rn = 1
+"""
+
+STANDINGS_STREAM_GATE_SQL = """
+WITH d AS (
+  SELECT doc_id, league_folder, filters.season AS season_year, standings,
+         CAST(coalesce((SELECT sum(len(coalesce(s."table", []))) FROM (SELECT unnest(coalesce(standings, [])) AS s)
+                        WHERE s.type = 'TOTAL'), 0) AS INTEGER) AS actual
+  FROM standings_docs),
+ok AS (
+  SELECT d.* FROM d LEFT JOIN competitions c
+    ON c.landing_folder = d.league_folder AND substr(c.season_label, 1, 4) = d.season_year
+  WHERE c.expected_clubs IS NULL OR c.expected_clubs = d.actual),
+e AS (SELECT doc_id, league_folder, unnest(standings) AS s FROM ok),
+t AS (SELECT doc_id, league_folder, s."group" AS group_name, unnest(s."table") AS r FROM e WHERE s.type = 'TOTAL')
+SELECT doc_id, league_folder, group_name, r.position AS position, r.team.name AS team_name,
+       r.team.shortName AS short_name, r.points AS points, r.playedGames AS playedGames
+FROM t
+"""
+
+LANDING_STREAM_QUARANTINE_SQL = """
+WITH b AS (
+  SELECT crawl_id, min({'t': fetched_at, 'l': league_folder, 's': season_folder}) AS f,
+         CAST(count(DISTINCT team_name) + max(CASE WHEN team_name IS NULL THEN 1 ELSE 0 END) AS INTEGER) AS actual
+  FROM team_rows GROUP BY crawl_id),
+v AS (
+  SELECT b.crawl_id, c.expected_clubs AS expected, b.actual FROM b LEFT JOIN competitions c
+    ON c.landing_folder = b.f.l AND c.season_folder = b.f.s
+  WHERE NOT (c.expected_clubs IS NULL OR c.expected_clubs = b.actual))
+SELECT r.crawl_id, r.league_folder, r.season_folder, r.team_name, r.rank, r.point, v.expected, v.actual
+FROM team_rows r JOIN v USING (crawl_id)
+"""
