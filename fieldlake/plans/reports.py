@@ -329,3 +329,16 @@ SELECT bp.crawl_id, bp.league_folder, bp.season_folder, CAST(bp.fetched_at AS DA
        bp.prev_id IS NOT NULL AND coalesce(nw.new_rows, 0) = 0 AS unchanged
 FROM bp LEFT JOIN nw USING (crawl_id)
 """
+
+STANDINGS_CHANGE_REPORT_SQL = """
+WITH d AS (
+  SELECT doc_id, league_folder, fetched_at, season.currentMatchday AS md,
+         list_filter(coalesce(standings, []), lambda s: s.type = 'TOTAL')[1]."group" AS group_name,
+         list_sort(flatten(list_transform(list_filter(coalesce(standings, []), lambda s: s.type = 'TOTAL'),
+                                          lambda s: coalesce(s."table", [])))) AS tbl
+  FROM standings_docs)
+SELECT doc_id, league_folder, group_name, CAST(fetched_at AS DATE) AS fetch_date,
+       (lag(doc_id) OVER w) IS NOT NULL AND md IS NOT DISTINCT FROM (lag(md) OVER w)
+         AND tbl IS NOT DISTINCT FROM (lag(tbl) OVER w) AS unchanged
+FROM d WINDOW w AS (PARTITION BY league_folder, group_name ORDER BY fetched_at, doc_id)
+"""
