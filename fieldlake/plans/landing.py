@@ -77,6 +77,7 @@ def _change_detected(spark: SparkSession, rows: DataFrame, verdicts: DataFrame,
     decided = changes.resolve_written(
         passing, fps, ["league_folder", "season_folder"], ["batch_date", "fetched_at", "batch_id"]
     )
+    fps.unpersist()  # the decisions are checkpointed and no longer read the fingerprints
     return passing.join(decided.where("written").select("batch_id"), "batch_id", "left_semi")
 
 
@@ -312,6 +313,7 @@ def prepare_standings(spark: SparkSession, tables_dir: str) -> PreparedDocs:
     decided = changes.resolve_written(
         passing, fps, ["league_folder", "season_year", "group_name"], ["batch_date", "fetched_at", "batch_id"]
     )
+    fps.unpersist()
     written = passing.join(decided.where("written").select("batch_id"), "batch_id", "left_semi").select(
         F.col("batch_id").alias("doc_id"), "league_folder", "season_year", "season_folder", "season_label",
         "league_name", "group_name", "batch_date", "fetched_at",
