@@ -92,3 +92,18 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int, *columns: str)
     for value, count in counts.items():
         keep = keep | ((F.col(label) == value) & (spread < int(min(1.0, per_label / count) * (1 << 30))))
     return rows.where(keep).select(label, "text", *columns)
+
+
+def word_hashes(text: Column, end: bool = False) -> Column:
+    """Hashes of a text's words, A-Z lower-cased; with `end`, one of the empty word follows."""
+    blanks = " \t\n\v\f\r"
+    bare = F.rtrim(F.ltrim(F.coalesce(ascii_lower(text), F.lit("")), F.lit(blanks)), F.lit(blanks))
+    words = F.split(F.concat(bare, F.lit(" ")) if end else bare, r"[\x20\x09-\x0D]+")
+    none = F.array(F.lit("")) if end else F.array().cast("array<string>")
+    return F.transform(F.when(bare == "", none).otherwise(words), lambda w: F.xxhash64(w))
+
+
+def ragged(column) -> tuple:
+    """Values and document offsets of an Arrow list column, as numpy arrays."""
+    offsets = column.offsets.to_numpy()
+    return column.values.to_numpy()[offsets[0]:offsets[-1]], offsets - offsets[0]

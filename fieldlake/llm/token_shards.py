@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 import zlib
 
 import numpy as np
@@ -37,6 +38,7 @@ class WaveletMatrix:
     @classmethod
     def build(cls, values: np.ndarray, width: int) -> WaveletMatrix:
         planes, ranks = [], []
+        values = values.astype(np.uint16 if width <= 16 else np.uint32)
         for bit in reversed(range(width)):
             ones = (values >> bit & 1).astype(bool)
             packed = np.packbits(ones, bitorder="little")
@@ -103,13 +105,14 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All values in order."""
-        values = np.zeros(self.size, np.uint32)
+        kind = np.uint16 if len(self.planes) <= 16 else np.uint32
+        values = np.zeros(self.size, kind)
         for bit, plane in enumerate(reversed(self.planes)):
             ones = np.unpackbits(plane, count=self.size, bitorder="little").view(bool)
             zeros = self.size - int(np.count_nonzero(ones))
             above = np.empty_like(values)
             above[~ones] = values[:zeros]
-            above[ones] = values[zeros:] | np.uint32(1 << bit)
+            above[ones] = values[zeros:] | kind(1 << bit)
             values = above
         return values
 
@@ -145,30 +148,38 @@ def open_shard(path: str) -> tuple[list[int | None], np.ndarray, WaveletMatrix]:
     return [None if n else int(i) for i, n in zip(ids, nulls, strict=True)], ends, WaveletMatrix(size, planes, ranks)
 
 
-class WordEncoder:
-    """Encodes texts word by word with a tokenizer that never joins across spaces.
+class WordEncoder(dict):
+    """Ids of words, found with a tokenizer that never joins across spaces.
 
-    Distinct words go through the tokenizer once; the table of known words is emptied
-    when it holds `most` of them, which changes speed only.
+    Each distinct word goes through the tokenizer once; letters followed by punctuation
+    count as two words, as the tokenizer splits there too.  The table is emptied when it
+    holds `most` words, which changes speed only.
     """
 
+    _TAIL = re.compile(r"([a-zà-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
+
     def __init__(self, tokenizer_file: str, most: int = 1_000_000):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.most, self.known = Tokenizer.from_file(tokenizer_file), most, {}
+        self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
         self.width = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
 
+    def __missing__(self, word: str) -> bytes:
+        parts = self._TAIL.fullmatch(word)
+        if parts:
+            ids = self[parts[1]] + self[parts[2]]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian uint32."""
-        words = re.split("[ \n]", text)
-        new = [w for w in set(words) if w not in self.known]
-        if new:
-            if len(self.known) + len(new) > self.most:
-                self.known.clear()
-                new = list(set(words))
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded, strict=True))
-        return b"".join(map(self.known.__getitem__, words))
+        if len(self) > self.most:
+            self.clear()
+        if "<|" not in text and "Σ" not in text and unicodedata.is_normalized("NFC", text):
+            text = text.lower()  # as the tokenizer does, but for marked-up tokens and final sigmas
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -189,8 +200,9 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     def write(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = _encoders.setdefault(tokenizer_file, None) or WordEncoder(tokenizer_file)
-        _encoders[tokenizer_file] = encoder
+        if tokenizer_file not in _encoders:
+            _encoders[tokenizer_file] = WordEncoder(tokenizer_file)
+        encoder = _encoders[tokenizer_file]
         name, end, shard = common.attempt_name(), np.array([end_id], "<u4").tobytes(), 0
         ids, parts, size, ends = [], [], 0, []
 
