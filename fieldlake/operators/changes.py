@@ -21,11 +21,9 @@ Only batch metadata is iterated; row data is touched by distributed joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
 
 def subset_of(fingerprints: DataFrame, pairs: DataFrame) -> DataFrame:
     """For each ``(batch_id, ref_id)`` pair: are all fingerprints of the batch
@@ -82,7 +80,7 @@ def resolve_written(batches: DataFrame, fingerprints: DataFrame, group_cols: lis
     ).withColumn("match_id", F.when(~F.col("written"), F.col("prev_id")))
     meta = meta.checkpoint()
 
-    for _ in range(MAX_ROUNDS):
+    while True:  # each round settles at least one more batch of every chain
         # The written batch before each batch, under the current decisions.
         ordered = Window.partitionBy(*group_cols).orderBy("seq")
         before = ordered.rowsBetween(Window.unboundedPreceding, -1)
@@ -121,11 +119,31 @@ def resolve_written(batches: DataFrame, fingerprints: DataFrame, group_cols: lis
         meta = updated
         if changed == 0:
             break
-    else:
-        raise RuntimeError("change detection did not settle; batch chain longer than expected")
     return meta.select("batch_id", "written", F.col("match_id").alias("unchanged_vs"))
 
 
+def changed_documents(documents: DataFrame, group_cols: list[str], content: str) -> DataFrame:
+    """``batch_id`` of the documents whose content differs from that of the latest
+    written document of an earlier date in their group.
+
+    One fold over each group's documents in date order, holding a hash per document.
+    """
+    entry = F.struct("batch_date", "fetched_at", "batch_id", F.col(content).alias("content"))
+    ordered = documents.groupBy(*group_cols).agg(F.array_sort(F.collect_list(entry)).alias("docs"))
+    start = F.struct(F.lit(None).cast("date").alias("day"), F.lit(None).cast("string").alias("base"),
+                     F.lit(None).cast("string").alias("last"), F.array().cast("array<bigint>").alias("written"))
+
+    def step(state: Column, doc: Column) -> Column:
+        base = F.when(state["day"] == doc["batch_date"], state["base"]).otherwise(state["last"])
+        new = ~base.eqNullSafe(doc["content"])
+        return F.struct(
+            doc["batch_date"].alias("day"), base.alias("base"),
+            F.when(new, doc["content"]).otherwise(state["last"]).alias("last"),
+            F.when(new, F.array_append(state["written"], doc["batch_id"])).otherwise(state["written"]).alias("written"))
+
+    return ordered.select(F.explode(F.aggregate("docs", start, step, lambda s: s["written"])).alias("batch_id"))
+
+
 def new_rows_only(rows: DataFrame, key_cols: list[str], scope_cols: list[str], date_col: str) -> DataFrame:
     """Rows whose key never occurs in the same scope on an earlier date.
 

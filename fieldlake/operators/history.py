@@ -135,6 +135,7 @@ class StoreState:
     max_id: int = 0
     watermark: str | None = None  # latest applied load date (ISO)
     segments: list[int] = field(default_factory=list)  # versions holding closed rows
+    inputs: list[int] = field(default_factory=list)  # versions holding applied input rows
 
 
 class Scd2Store:
@@ -189,7 +190,8 @@ class Scd2Store:
         if best == 0:
             return StoreState()
         meta = json.loads(self._read_text(f"v={best}/{META}") or "{}")
-        return StoreState(best, meta.get("max_id", 0), meta.get("watermark"), meta.get("segments", []))
+        return StoreState(best, meta.get("max_id", 0), meta.get("watermark"), meta.get("segments", []),
+                          meta.get("inputs", []))
 
     def read(self) -> DataFrame | None:
         """All versions of the latest complete table version, or None before the first."""
@@ -206,15 +208,27 @@ class Scd2Store:
         return out.select(*self.spec.published())
 
     def merge(self, rows: DataFrame, date_col: str = "load_date") -> StoreState:
-        """Apply load dates later than the latest applied one; an empty or fully
-        replayed input leaves the table as it is."""
+        """Apply rows not applied before; a replayed or empty input leaves the table as it is.
+
+        Applied rows are kept beside each version.  Load dates later than the latest
+        applied one extend the current versions; an earlier one rebuilds the history from
+        all applied rows, with new ids, as if every date had come in order."""
         spec = self.spec
         st = self.state()
-        if st.watermark is not None:
-            rows = rows.where(F.col(date_col) > F.lit(dt.date.fromisoformat(st.watermark)))
         batch = collapse_repeats(rows, spec, date_col)
-        if batch.isEmpty():
+        if st.inputs:
+            applied = self.spark.read.parquet(*[f"{self.path}/v={i}/applied" for i in st.inputs])
+            batch = _materialize(batch.subtract(applied.select(*batch.columns)))
+        first, latest = batch.agg(F.min(date_col), F.max(date_col)).first()
+        if latest is None:
             return st
+        n = st.version + 1
+        vdir = f"{self.path}/v={n}"
+        batch.write.mode("overwrite").parquet(f"{vdir}/applied")
+        if st.watermark is not None and first <= dt.date.fromisoformat(st.watermark):
+            everything = _materialize(full_history(applied.select(*batch.columns).unionByName(batch), spec, date_col))
+            latest = max(latest, dt.date.fromisoformat(st.watermark))
+            return self._publish(everything, StoreState(n, 0, latest.isoformat(), [n], [*st.inputs, n]))
         if st.version:
             cur = self.spark.read.parquet(f"{self.path}/v={st.version}/current")
             seeds = cur.select(*spec.value_cols, F.col("valid_from").alias(date_col), spec.id_col,
@@ -239,37 +253,19 @@ class Scd2Store:
         kept = versions.where(F.col("_seed"))
         allv = kept.drop("_seed").unionByName(new_ids.drop("_seed")).select(*spec.published())
         allv = _materialize(allv)
-        n = st.version + 1
-        vdir = f"{self.path}/v={n}"
-        allv.where("is_current").write.mode("overwrite").parquet(f"{vdir}/current")
-        closed = allv.where(~F.col("is_current"))
-        closed.write.mode("overwrite").parquet(f"{vdir}/closed")
-        agg = allv.agg(F.max(spec.id_col).alias("m"), F.count(F.lit(1)).alias("c")).first()
-        latest = batch.agg(F.max(date_col)).first()[0]
-        new_state = StoreState(
-            n, max(st.max_id, agg["m"] or 0), latest.isoformat(), [*st.segments, n]
-        )
-        self._write_text(f"v={n}/{META}", json.dumps({
-            "max_id": new_state.max_id, "watermark": new_state.watermark, "segments": new_state.segments,
-        }))
-        self._write_text(f"v={n}/{MARKER}", "")
-        return new_state
-
-    def replace(self, history: DataFrame, watermark: dt.date | None) -> StoreState:
-        """Publish a recomputed full history as the next version (used when load
-        dates arrive out of order)."""
-        st = self.state()
-        n = st.version + 1
-        vdir = f"{self.path}/v={n}"
-        h = history.select(*self.spec.published())
-        h.where("is_current").write.mode("overwrite").parquet(f"{vdir}/current")
-        h.where(~F.col("is_current")).write.mode("overwrite").parquet(f"{vdir}/closed")
-        m = h.agg(F.max(self.spec.id_col)).first()[0] or 0
-        self._write_text(f"v={n}/{META}", json.dumps({
-            "max_id": m, "watermark": watermark.isoformat() if watermark else None, "segments": [n],
+        return self._publish(allv, StoreState(n, st.max_id, latest.isoformat(), [*st.segments, n], [*st.inputs, n]))
+
+    def _publish(self, history: DataFrame, state: StoreState) -> StoreState:
+        """Write a version's current and closed rows, then its metadata and the marker."""
+        vdir = f"{self.path}/v={state.version}"
+        history.where("is_current").write.mode("overwrite").parquet(f"{vdir}/current")
+        history.where(~F.col("is_current")).write.mode("overwrite").parquet(f"{vdir}/closed")
+        state.max_id = max(state.max_id, history.agg(F.max(self.spec.id_col)).first()[0] or 0)
+        self._write_text(f"v={state.version}/{META}", json.dumps({
+            "max_id": state.max_id, "watermark": state.watermark, "segments": state.segments, "inputs": state.inputs,
         }))
-        self._write_text(f"v={n}/{MARKER}", "")
-        return StoreState(n, m, watermark.isoformat() if watermark else None, [n])
+        self._write_text(f"v={state.version}/{MARKER}", "")
+        return state
 
 
 def as_of(history: DataFrame, when: dt.date) -> DataFrame:

@@ -139,7 +139,7 @@ def staging_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the lake, then run one warehouse refresh from its newest partitions."""
+    """Write the lake, then bring an empty warehouse up to date with all of it."""
     lake = work_dir(spark, "lake")
     WH.write_lake(spark, tables_dir, lake)
     return WH.refresh(spark, lake, f"{lake}/core")

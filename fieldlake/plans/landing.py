@@ -294,27 +294,14 @@ def prepare_standings(spark: SparkSession, tables_dir: str) -> PreparedDocs:
     docs = TB.read_table(spark, tables_dir, "standings_docs")
     exp = quality.expectations_by_season_year(TB.expectations(spark, tables_dir))
     verdicts = quality.document_verdicts(docs, exp).cache()
+    rows = F.array_sort(F.transform(quality.total_rows(F.col("standings")), lambda r: F.to_json(r)))
+    table = F.sha2(F.to_json(F.struct(F.col("season.currentMatchday").alias("matchday"), rows.alias("rows"))), 256)
     passing = verdicts.where("passed").join(
-        docs.select(F.col("doc_id").alias("batch_id"), doc_group(F.col("standings")).alias("group_name")),
+        docs.select(F.col("doc_id").alias("batch_id"), doc_group(F.col("standings")).alias("group_name"), table.alias("table")),
         "batch_id",
     )
-    md = F.col("season.currentMatchday")
-    row_fps = docs.select(
-        F.col("doc_id").alias("batch_id"),
-        md.alias("md"),
-        F.explode(quality.total_rows(F.col("standings"))).alias("r"),
-    ).select("batch_id", F.unhex(F.md5(F.concat_ws("\u0001", F.lit("row"), F.coalesce(F.col("md").cast("string"), F.lit("\u0000")), F.to_json("r")))).alias("fp"))
-    md_fps = docs.select(
-        F.col("doc_id").alias("batch_id"),
-        F.unhex(F.md5(F.concat_ws("\u0001", F.lit("md"), F.coalesce(md.cast("string"), F.lit("\u0000"))))).alias("fp"),
-    )
-    fps = row_fps.unionByName(md_fps).join(
-        passing.select("batch_id"), "batch_id", "left_semi").distinct().persist()
-    decided = changes.resolve_written(
-        passing, fps, ["league_folder", "season_year", "group_name"], ["batch_date", "fetched_at", "batch_id"]
-    )
-    fps.unpersist()
-    written = passing.join(decided.where("written").select("batch_id"), "batch_id", "left_semi").select(
+    decided = changes.changed_documents(passing, ["league_folder", "season_year", "group_name"], "table")
+    written = passing.join(decided, "batch_id", "left_semi").select(
         F.col("batch_id").alias("doc_id"), "league_folder", "season_year", "season_folder", "season_label",
         "league_name", "group_name", "batch_date", "fetched_at",
     ).cache()
@@ -360,8 +347,8 @@ def season_rows(prepared: PreparedDocs) -> DataFrame:
 def _clean_team(a: DataFrame) -> DataFrame:
     return a.select(
         "crawl_id", "league_folder", "season_folder", "batch_date", "league_name", "season_label",
-        _fill_text(F.col("team_name")).alias("team_name"),
-        _fill_text(F.col("manager")).alias("manager"),
+        F.coalesce("team_name", F.lit("0")).alias("team_name"),
+        F.coalesce("manager", F.lit("0")).alias("manager"),
         _int(F.col("point")).alias("point"),
         _int(F.col("rank")).alias("position"),
     )

@@ -8,6 +8,7 @@ agree on what was written.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -256,24 +257,27 @@ def write_lake(spark: SparkSession, tables_dir: str, lake: str) -> dict:
     return preps
 
 
-def stage(spark: SparkSession, lake: str) -> dict[str, DataFrame]:
+def refined(spark: SparkSession, lake: str, table: str) -> DataFrame | None:
+    """All refined rows of a warehouse table with their load date, or None before the first."""
+    try:
+        df = spark.read.parquet(f"{lake}/refined/{STAGING[table]}")
+    except AnalysisException:
+        return None
+    if table == "leagues":
+        df = df.withColumnsRenamed(LEAGUE_RENAMES)
+    return df.withColumn("load_date", Z.partition_date())
+
+
+def stage(spark: SparkSession, lake: str) -> dict[str, DataFrame | None]:
     """The latest refined partition of each dataset, renamed for the warehouse and
     registered as ``staging_<table>`` views.  A dataset with no partition is
     staged empty."""
     staged = {}
-    for table, dataset in STAGING.items():
-        path = f"{lake}/refined/{dataset}"
-        try:
-            df = spark.read.parquet(path)
-        except Exception:
-            staged[table] = None
-            continue
-        latest = Z.latest_partition(df)
-        for a, b in (LEAGUE_RENAMES.items() if table == "leagues" else []):
-            latest = latest.withColumnRenamed(a, b)
-        latest = latest.withColumn("load_date", Z.partition_date())
-        latest.createOrReplaceTempView(f"staging_{table}")
-        staged[table] = latest
+    for table in STAGING:
+        df = refined(spark, lake, table)
+        staged[table] = df if df is None else Z.latest_partition(df)
+        if df is not None:
+            staged[table].createOrReplaceTempView(f"staging_{table}")
     return staged
 
 
@@ -293,14 +297,17 @@ def staging_summary(spark: SparkSession, staged: dict[str, DataFrame | None]) ->
 
 
 def refresh(spark: SparkSession, lake: str, core: str) -> DataFrame:
-    """One warehouse refresh from the lake: stage the latest partitions, append
-    unseen seasons, leagues and news, merge the seven versioned tables.  Tables
-    whose staged input is empty are skipped.  Returns a summary per table."""
-    staged = stage(spark, lake)
+    """One warehouse refresh from the lake: append unseen seasons, leagues and news
+    and merge the seven versioned tables, from every load date that a table has not
+    applied yet, missed and late days included.  Tables without refined rows are
+    skipped.  Returns a summary per table."""
+    staged = {table: refined(spark, lake, table) for table in STAGING}
     summary = []
     s = staged.get("season")
     if s is not None and not s.isEmpty():
-        cand = s.select("season", "start_date", "end_date", F.col("load_date").alias("batch_date"))
+        w = Window.partitionBy("season").orderBy("load_date", "start_date", "end_date")
+        cand = s.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
+            "season", "start_date", "end_date", F.col("load_date").alias("batch_date"))
         out = append_unseen(spark, f"{core}/season", cand, ["season"], "batch_date", None,
                             ["season", "start_date", "end_date"], SEASON_SCHEMA)
         summary.append(("season", out.count()))
@@ -312,7 +319,7 @@ def refresh(spark: SparkSession, lake: str, core: str) -> DataFrame:
         summary.append(("leagues", out.count()))
     nw = staged.get("news")
     if nw is not None and not nw.isEmpty():
-        w = Window.partitionBy("url").orderBy(F.col("headline").asc_nulls_last(),
+        w = Window.partitionBy("url").orderBy("load_date", F.col("headline").asc_nulls_last(),
                                               F.col("categories").asc_nulls_last(), F.col("published"))
         cand = nw.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
             "headline", "categories", "url", "published", F.col("load_date").alias("batch_date"))

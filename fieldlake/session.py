@@ -40,6 +40,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not current:
         current = sc.getConf().get("spark.checkpoint.dir", None)
         if not current:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             current = tempfile.mkdtemp(prefix="fieldlake-ckpt-")
         sc.setCheckpointDir(current)
         current = sc.getCheckpointDir() or current

@@ -88,7 +88,7 @@ def core_refresh_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     arrivals = spark.read.parquet(f"{base}/arrivals")
     store = H.Scd2Store(spark, f"{base}/core/club_info", WH.CLUB_INFO)
     for _ in range(2):
-        S.refresh_on_arrival(spark, f"{base}/arrivals", f"{base}/log", store, f"{base}/checkpoint",
+        S.refresh_on_arrival(spark, f"{base}/arrivals", store, f"{base}/checkpoint",
                              arrivals.schema)
     out = store.read()
     if out is None:

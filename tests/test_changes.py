@@ -58,3 +58,12 @@ def test_new_rows_only(spark):
     out = changes.new_rows_only(rows, ["url"], ["slug"], "d")
     got = sorted((r["slug"], r["url"], r["d"]) for r in out.collect())
     assert got == [("s", "u1", 1), ("s", "u2", 1), ("s", "u3", 2), ("s", "u4", 3), ("t", "u1", 3)]
+
+
+def test_documents_change_against_the_latest_written_one_of_an_earlier_date(spark):
+    days = [dt.date(2025, 1, d) for d in (1, 2, 2, 3, 4, 5)]
+    content = ["a", "b", "a", "b", "a", "a"]
+    docs = spark.createDataFrame([(i, "x", d, i, c) for i, (d, c) in enumerate(zip(days, content))],
+                                 "batch_id long, league string, batch_date date, fetched_at int, table string")
+    got = sorted(r.batch_id for r in changes.changed_documents(docs, ["league"], "table").collect())
+    assert got == [0, 1, 4]

@@ -92,3 +92,14 @@ def test_change_log_lists_changed_columns(spark):
                                "k string, a int, b int, load_date date")
     log = H.change_log(H.full_history(df, spec), spec).orderBy("valid_from").collect()
     assert [r["changed"] for r in log] == [["a"], ["b"]]
+
+
+def test_late_load_date_takes_its_place(spark):
+    store = H.Scd2Store(spark, tempfile.mkdtemp(prefix="scd2-"), SPEC)
+    store.merge(rows(spark, [D1]))
+    store.merge(rows(spark, [D3]))
+    store.merge(rows(spark, [D2, D3]))
+    assert summary(store.read()) == EXPECTED
+    check_ids(store.read())
+    version = store.state().version
+    assert store.merge(rows(spark, [D1, D2, D3])).version == version

@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from fieldlake.plans import jobs
 from fieldlake.plans import landing as L
 from fieldlake.plans import warehouse as WH
 
@@ -12,9 +13,9 @@ from fieldlake.plans import warehouse as WH
 def test_lake_rerun_replaces_partitions(spark, sf0001):
     lake = tempfile.mkdtemp(prefix="lake-")
     first = L.run(L.prepare_payrolls(spark, sf0001), lake).count()
+    raw = spark.read.json(f"{lake}/raw/payroll_rows").count()
     again = L.run(L.prepare_payrolls(spark, sf0001), lake).count()
     assert first == again > 0
-    raw = spark.read.json(f"{lake}/raw/payroll_rows").count()
     assert raw == spark.read.json(f"{lake}/raw/payroll_rows").count()
     verdicts = spark.read.parquet(f"{lake}/verdicts/payroll_rows")
     assert verdicts.where("passed").count() > 0
@@ -46,3 +47,7 @@ def test_warehouse_refresh_twice(spark, sf0001):
     first = {r["table_name"]: r["rows"] for r in WH.refresh(spark, lake, f"{lake}/core").collect()}
     second = {r["table_name"]: r["rows"] for r in WH.refresh(spark, lake, f"{lake}/core").collect()}
     assert first == second and len(first) == 10
+    assert first["club_info"] == jobs.core_club_info_scd2(spark, sf0001).count()
+    assert first["player_info"] == jobs.core_player_info_scd2(spark, sf0001).count()
+    assert first["leagues"] == jobs.core_leagues_load(spark, sf0001).count()
+    assert first["news"] == jobs.core_news_load(spark, sf0001).count()
