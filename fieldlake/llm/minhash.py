@@ -158,7 +158,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     hash of the shingle set), a row for each document.  Texts without words link with
     nothing and keep their own id; equal texts always link.  An entry is first compared with its
     best matches in each list; later rounds look for more only between groups that are
-    still apart.
+    still apart.  A link that is among the best matches in no round is missed, so a large
+    group of loosely similar texts can come out in parts.
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "minhash")
