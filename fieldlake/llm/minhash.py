@@ -4,12 +4,14 @@ A text's set of word shingles has a signature of `COORDINATES` minima, of which
 texts share each with a chance equal to their similarity.  Texts with equal sets become
 one entry.  An entry is posted under its first coordinates, as many as two entries with
 `MATCHES` equal ones must share one of.  Within a posting list the equal coordinates of
-two signatures are counted, and a pair that met under an earlier coordinate is skipped.
+two signatures are counted, and a pair that met under earlier coordinates is skipped.
 Pairs above the match threshold are then compared on their full sets.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,9 @@ from fieldlake.llm import common
 from fieldlake.llm.graph import components
 from fieldlake.session import work_dir
 
-COORDINATES, MATCHES = 32, 19
+#: A pair as similar as 0.8 has fewer than 15 of 32 equal coordinates once in 150,000 times.
+COORDINATES, MATCHES = 32, 15
+BLOCK = 256
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -60,63 +64,119 @@ def signatures(documents: DataFrame, size: int) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, n_shingles long, entry long, signature binary")
 
 
-def _meetings(first: int, entries: np.ndarray, groups: np.ndarray, marks: np.ndarray, most: int):
-    """Pairs of one posting list: for each entry its `most` best matches among earlier ones of other groups."""
-    for at in range(0, len(entries), 256):
-        equal = marks[at:at + 256, None, :] == marks[None, :at + 256, :]
-        count = equal.sum(2)
-        count[(count < MATCHES) | equal[:, :, :first].any(2) | (groups[at:at + 256, None] == groups[None, :at + 256])] = 0
-        count[np.arange(at, at + len(count))[:, None] <= np.arange(count.shape[1])] = 0
-        if count.shape[1] > most:
-            best = np.argpartition(-count, most - 1, axis=1)[:, :most]
-            rows = np.repeat(np.arange(len(best)), most)
-            best = best.ravel()
-        else:
-            rows, best = (x.ravel() for x in np.indices(count.shape))
-        kept = count[rows, best] > 0
-        yield entries[at + rows[kept]], entries[best[kept]]
-
-
-def candidates(entries: DataFrame, most: int = 4) -> DataFrame:
-    """Pairs (a, b) of entries in different groups whose signatures match often enough."""
+def _post(entries: DataFrame) -> DataFrame:
+    """Each entry once for every coordinate that can be the first one a linked pair shares."""
     def post(batches):
         for batch in batches:
-            marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u4").reshape(-1, COORDINATES)
-            n, short = len(marks), marks.astype("<u2").tobytes()
-            small = [short[i * 2 * COORDINATES:(i + 1) * 2 * COORDINATES] for i in range(n)]
+            marks = np.frombuffer(b"".join(batch.column(2).to_pylist()), "<u4").reshape(-1, COORDINATES)
+            short = marks.astype("<u2").tobytes()
+            small = pa.array([short[i:i + 2 * COORDINATES] for i in range(0, len(short), 2 * COORDINATES)], pa.binary())
             for i in range(COORDINATES - MATCHES + 1):
-                key = marks[:, i].astype(np.int64) << 8 | i
-                yield pa.RecordBatch.from_arrays([pa.array(key), batch.column("entry"), batch.column("group"), pa.array(small, pa.binary())],
+                yield pa.RecordBatch.from_arrays([pa.array(marks[:, i].astype(np.int64) << 8 | i), *batch.columns[:2], small],
                                                  names=["key", "entry", "group", "marks"])
 
+    return entries.select("entry", "group", "signature").mapInArrow(post, "key long, entry long, group long, marks binary")
+
+
+def _lists(batches):
+    """Posting lists of rows in order of key and cell: their columns, and whether one may go on in another partition."""
+    held, first = None, True
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None:
+            if not batch.num_rows:
+                continue
+            marks = np.frombuffer(b"".join(batch.column(5).to_pylist()), "<u2").reshape(-1, COORDINATES)
+            rows = (*(batch.column(i).to_numpy() for i in range(5)), marks)
+            held = rows if held is None else tuple(np.concatenate(x) for x in zip(held, rows, strict=True))
+        if held is None:
+            return
+        new = (held[0][1:] != held[0][:-1]) | (held[1][1:] != held[1][:-1])
+        edges = np.concatenate(([0], np.flatnonzero(new) + 1, [len(held[0])]))
+        whole = len(edges) - (1 if batch is None else 2)
+        for i in range(whole):
+            edge = first or (batch is None and i == whole - 1)
+            first = False
+            if edge or edges[i + 1] - edges[i] > 1:
+                yield tuple(x[edges[i]:edges[i + 1]] for x in held), edge
+        held = tuple(x[edges[whole]:] for x in held)
+
+
+def _meetings(left: tuple, right: tuple, most: int):
+    """Each left row's `most` best matches of other groups on the right, and whether any had more.
+
+    Equal coordinates are counted on 16 bits, so only a pair with two earlier ones has surely met before.
+    """
+    (keys, _, names, groups, _, marks), (_, _, others, apart, role, facing) = left, right
+    before = np.uint32((1 << int(keys[0] & 255)) - 1)
+    for at in range(0, len(names), 256):
+        here = slice(at, at + 256)
+        equal = np.packbits(marks[here, None, :] == facing[None], axis=2, bitorder="little").view("<u4")[:, :, 0]
+        count = np.bitwise_count(equal)
+        count[(count < MATCHES) | (np.bitwise_count(equal & before) > 1) | (groups[here, None] == apart)
+              | ((role > 0) & (names[here, None] <= others))] = 0
+        more = count.shape[1] > most and bool(((count > 0).sum(1) > most).any())
+        if more:
+            best = np.argpartition(-count.astype(np.int8), most - 1, axis=1)[:, :most]
+            rows, best = np.repeat(np.arange(len(best)), most), best.ravel()
+            kept = count[rows, best] > 0
+            rows, best = rows[kept], best[kept]
+        else:
+            rows, best = np.nonzero(count)
+        a, b = names[here][rows], others[best]
+        yield np.maximum(a, b), np.minimum(a, b), more
+
+
+def _found(key: int, meetings, again: bool):
+    """Rows of pairs, then one that names the list if it has to be gone through again."""
+    for a, b, more in meetings:
+        again |= more
+        if len(a):
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], names=["a", "b", "again"])
+    if again:
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([key])], names=["a", "b", "again"])
+
+
+def first_candidates(entries: DataFrame, most: int = 4) -> DataFrame:
+    """Pairs (a, b) within each `BLOCK` neighbours of a posting list; `again` names lists that hold more.
+
+    Lists are dealt by range, so a long one spreads over several tasks.
+    """
     def meet(batches):
-        key, held = None, []
+        for rows, edge in _lists(batches):
+            blocks = [tuple(x[at:at + BLOCK] for x in rows) for at in range(0, len(rows[0]), BLOCK)]
+            yield from _found(int(rows[0][0]), (m for b in blocks for m in _meetings(b, b, most)), edge or len(blocks) > 1)
 
-        def pairs():
-            names, groups, marks = (np.concatenate(x) for x in zip(*held, strict=True))
-            if len(names) > 1 and (groups != groups[0]).any():
-                for a, b in _meetings(key & 255, names, groups, marks, most):
-                    if len(a):
-                        yield pa.RecordBatch.from_pydict({"a": a, "b": b})
+    rows = _post(entries).select("key", F.lit(0).alias("cell"), "entry", "group", F.lit(1).alias("role"), "marks")
+    return rows.repartitionByRange("key", "entry").sortWithinPartitions("key", "entry").mapInArrow(meet, "a long, b long, again long")
 
-        for batch in batches:
-            keys = batch.column(0).to_numpy()
-            names, groups = batch.column(1).to_numpy(), batch.column(2).to_numpy()
-            marks = np.frombuffer(b"".join(batch.column(3).to_pylist()), "<u2").reshape(-1, COORDINATES)
-            edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
-            for a, b in zip(edges, edges[1:], strict=False):
-                if a == b:
-                    continue
-                if keys[a] != key:
-                    if len(held) > 1 or held and len(held[0][0]) > 1:
-                        yield from pairs()
-                    key, held = int(keys[a]), []
-                held.append((names[a:b], groups[a:b], marks[a:b]))
-        if held:
-            yield from pairs()
-
-    posted = entries.select("entry", "group", "signature").mapInArrow(post, "key long, entry long, group long, marks binary")
-    return posted.repartition("key").sortWithinPartitions("key", "entry").mapInArrow(meet, "a long, b long")
+
+def further_candidates(entries: DataFrame, again: DataFrame, most: int) -> DataFrame:
+    """Pairs between the groups that still meet in the lists named by `again`.
+
+    All entries outside a list's largest group are compared with the whole list, both
+    dealt into blocks, one task for each pair of blocks.
+    """
+    def meet(batches):
+        for rows, _ in _lists(batches):
+            left = rows[4] == 2
+            if left.any() and not left.all():
+                yield from _found(int(rows[0][0]), _meetings(tuple(x[left] for x in rows), tuple(x[~left] for x in rows), most), False)
+
+    posted = _post(entries).join(again, "key", "left_semi")
+    lists = posted.groupBy("key", "group").count().groupBy("key").agg(
+        F.sum("count").alias("all"), F.max("count").alias("most"), F.max_by("group", F.struct("count", "group")).alias("main"))
+    lists = lists.where("most < all").select("key", "main", F.ceil(F.col("all") / (8 * BLOCK)).alias("wide"),
+                                             F.ceil((F.col("all") - F.col("most")) / (8 * BLOCK)).alias("high"))
+    rows = posted.join(lists, "key")
+    spread, outside = F.xxhash64("entry", F.lit(3)), F.col("group") != F.col("main")
+    row, column = F.pmod(spread, "high"), F.pmod(spread, "wide")
+    facing = F.transform(F.sequence(F.lit(0).cast("long"), F.col("high") - 1), lambda i: F.struct(
+        (i * F.col("wide") + column).alias("cell"), outside.cast("int").alias("role")))
+    asking = F.transform(F.sequence(F.lit(0).cast("long"), F.col("wide") - 1), lambda i: F.struct(
+        (row * F.col("wide") + i).alias("cell"), F.lit(2).alias("role")))
+    rows = rows.withColumn("at", F.explode(F.when(outside, F.concat(facing, asking)).otherwise(facing)))
+    return rows.select("key", "at.cell", "entry", "group", "at.role", "marks").repartition("key", "cell").sortWithinPartitions(
+        "key", "cell").mapInArrow(meet, "a long, b long, again long")
 
 
 def _confirmed(pairs: DataFrame, entries: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -151,32 +211,38 @@ def _confirmed(pairs: DataFrame, entries: DataFrame, documents: DataFrame, size:
     return rows.mapInArrow(compare, "a long, b long")
 
 
-def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80, rounds: int = 2) -> DataFrame:
+def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group texts whose shingle sets share `percent` of their union, directly or over others.
 
     Returns doc_id, n_shingles, component_id (the group's smallest doc_id) and entry (a
     hash of the shingle set), a row for each document.  Texts without words link with
-    nothing and keep their own id; equal texts always link.  An entry is first compared with its
-    best matches in each list; later rounds look for more only between groups that are
-    still apart.  A link that is among the best matches in no round is missed, so a large
-    group of loosely similar texts can come out in parts.
+    nothing and keep their own id; equal texts always link.  Entries are first compared with
+    near ones in each list.  Lists that hold more are gone through again, for pairs between
+    groups that are still apart and with more partners each time, until none is left out.
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "minhash")
     signatures(documents, shingle_words).write.parquet(f"{folder}/signatures")
     rows = spark.read.parquet(f"{folder}/signatures")
     entries = rows.where("n_shingles > 0").groupBy("entry").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
-    links, groups = None, None
-    for number in range(rounds):
-        known = entries.withColumn("group", F.col("entry")) if groups is None else entries.join(
-            groups.withColumnRenamed("node", "entry"), "entry", "left").withColumn("group", F.coalesce("component", "entry"))
-        pairs = candidates(known).distinct()
-        pairs.write.parquet(f"{folder}/pairs{number}")
-        pairs = spark.read.parquet(f"{folder}/pairs{number}")
-        _confirmed(pairs, entries, documents, shingle_words, percent).write.parquet(f"{folder}/links{number}")
-        found = spark.read.parquet(f"{folder}/links{number}")
-        links = found if links is None else links.unionAll(found)
-        groups = components(links)
+    found, most, number = first_candidates(entries.withColumn("group", F.col("entry"))), 4, 0
+    links, seen = None, None
+    while True:
+        found.distinct().write.parquet(f"{folder}/candidates{number}")
+        found = spark.read.parquet(f"{folder}/candidates{number}")
+        pairs = found.where("again is null").select("a", "b")
+        new = pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti")
+        seen = pairs if seen is None else seen.unionAll(pairs)
+        if number == 0 or not new.isEmpty():
+            _confirmed(new, entries, documents, shingle_words, percent).write.parquet(f"{folder}/links{number}")
+            more = spark.read.parquet(f"{folder}/links{number}")
+            links = more if links is None else links.unionAll(more)
+            groups = components(links)
+        again = found.where("again is not null").select(F.col("again").alias("key"))
+        if again.isEmpty():
+            break
+        known = entries.join(groups.withColumnRenamed("node", "entry"), "entry", "left").withColumn("group", F.coalesce("component", "entry"))
+        found, most, number = further_candidates(known, again, most), most * 8, number + 1
     rows = rows.drop("signature").join(groups.withColumnRenamed("node", "entry"), "entry", "left")
     rows = rows.withColumn("group", F.coalesce("component", "entry"))
     least = rows.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))

@@ -55,3 +55,19 @@ def test_components_of_a_long_chain_and_an_empty_table(spark):
 
 def test_no_documents(spark):
     assert minhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_large_group_of_loosely_similar_texts_loses_no_link(spark):
+    """Most pairs lie just below the threshold, so lists hold many candidates that fail."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(600):
+        copy = list(texts[rng.randrange(i)].split() if i % 3 == 2 else base)
+        for at in rng.sample(range(120), 2 if i % 3 == 2 else 5):
+            copy[at] = f"x{rng.randrange(10**6)}"
+        texts.append(" ".join(copy))
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = brute(texts, 3, 85)
+    assert 50 < len({c for _, _, c in expected}) < 590
+    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in minhash.near_duplicates(documents, 3, 85).collect()) == expected
