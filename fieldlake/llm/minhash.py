@@ -226,7 +226,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     rows = spark.read.parquet(f"{folder}/signatures")
     entries = rows.where("n_shingles > 0").groupBy("entry").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
     found, most, number = first_candidates(entries.withColumn("group", F.col("entry"))), 4, 0
-    links, seen = None, None
+    groups, seen = None, None
     while True:
         found.distinct().write.parquet(f"{folder}/candidates{number}")
         found = spark.read.parquet(f"{folder}/candidates{number}")
@@ -236,13 +236,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         if number == 0 or not new.isEmpty():
             _confirmed(new, entries, documents, shingle_words, percent).write.parquet(f"{folder}/links{number}")
             more = spark.read.parquet(f"{folder}/links{number}")
-            links = more if links is None else links.unionAll(more)
-            groups = components(links)
+            groups = components(more if groups is None else more.unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         again = found.where("again is not null").select(F.col("again").alias("key"))
         if again.isEmpty():
             break
         known = entries.join(groups.withColumnRenamed("node", "entry"), "entry", "left").withColumn("group", F.coalesce("component", "entry"))
-        found, most, number = further_candidates(known, again, most), most * 8, number + 1
+        most, number = most * 16, number + 1
+        found = further_candidates(known, again, most)
     rows = rows.drop("signature").join(groups.withColumnRenamed("node", "entry"), "entry", "left")
     rows = rows.withColumn("group", F.coalesce("component", "entry"))
     least = rows.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
