@@ -78,8 +78,9 @@ def _in_groups(rows: DataFrame, key: str, most: int, split: bool) -> DataFrame:
         if len(names) > 1:
             yield _best(np.array(names), _units(pa.array(vectors)), most)
 
-    return rows.select(key, "entry", "vector").repartition(key).sortWithinPartitions(key, "entry").mapInArrow(
-        run, "a long, b long, near double")
+    rows = rows.select(key, "entry", "vector")
+    rows = rows.repartitionByRange(key, "entry") if split else rows.repartition(key)
+    return rows.sortWithinPartitions(key, "entry").mapInArrow(run, "a long, b long, near double")
 
 
 def _cells(entries: DataFrame, seed: int, bits: int) -> DataFrame:
@@ -122,32 +123,40 @@ def _audit(entries: DataFrame, groups: DataFrame, least: float, queries: int = 2
 
 
 def _count_links(members: DataFrame, least: float) -> DataFrame:
-    """Exact number of linked vectors of each entry within its component, block by block."""
-    def counted(names, copies, vectors):
-        units, copies = _units(pa.array(vectors)), np.array(copies)
+    """Exact number of linked vectors of each entry within its component.
+
+    A component is dealt into blocks, and each pair of blocks is one task's work.
+    """
+    def counted(names, copies, asking, vectors):
+        units, names, copies, asking = _units(pa.array(vectors)), np.array(names), np.array(copies), np.array(asking)
+        facing, others, weights = units[~asking], names[~asking], copies[~asking]
+        units, names = units[asking], names[asking]
         for at in range(0, len(names), BLOCK):
-            links = np.zeros(len(units[at:at + BLOCK]), np.int64)
-            for to in range(0, len(names), 8 * BLOCK):
-                near = units[at:at + BLOCK] @ units[to:to + 8 * BLOCK].T >= least
-                links += near @ copies[to:to + 8 * BLOCK]
-            own = np.einsum("ij,ij->i", units[at:at + BLOCK], units[at:at + BLOCK]) >= least
-            yield pa.RecordBatch.from_pydict({"entry": names[at:at + BLOCK], "others": links - own * copies[at:at + BLOCK]})
+            near = (units[at:at + BLOCK] @ facing.T >= least) & (names[at:at + BLOCK, None] != others)
+            yield pa.RecordBatch.from_pydict({"entry": names[at:at + BLOCK], "others": near @ weights})
 
     def run(batches):
-        key, held = None, ([], [], [])
+        key, held = None, ([], [], [], [])
         for batch in batches:
-            for k, *row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                if k != key:
+            for component, cell, *row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                if (component, cell) != key:
                     if held[0]:
                         yield from counted(*held)
-                    key, held = k, ([], [], [])
+                    key, held = (component, cell), ([], [], [], [])
                 for values, value in zip(held, row, strict=True):
                     values.append(value)
         if held[0]:
             yield from counted(*held)
 
-    return members.select("component", "entry", "copies", "vector").repartition("component").sortWithinPartitions(
-        "component", "entry").mapInArrow(run, "entry long, others long")
+    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / (8 * BLOCK)).alias("blocks"))
+    block = F.pmod(F.xxhash64("entry", F.lit(3)), "blocks")
+    cells = F.flatten(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda i: F.array(
+        F.struct((block * F.col("blocks") + i).alias("cell"), F.lit(True).alias("asking")),
+        F.struct((i * F.col("blocks") + block).alias("cell"), F.lit(False).alias("asking")))))
+    rows = members.join(sizes, "component").withColumn("at", F.explode(cells))
+    rows = rows.select("component", "at.cell", "entry", "copies", "at.asking", "vector").repartition("component", "cell")
+    return rows.sortWithinPartitions("component", "cell").mapInArrow(run, "entry long, others long").groupBy("entry").agg(
+        F.sum("others").alias("others"))
 
 
 def link(vectors: DataFrame, least: float = 0.95, recall: float = 0.995, rounds: int = 6) -> DataFrame:

@@ -15,7 +15,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldlake.llm import common
@@ -242,23 +242,25 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), common.text_key("text").alias("key"),
                             F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
     found = docs.mapInArrow(_find_runs, "doc_id long, key long, start int, before int, length int, anchor long, whole long")
-    by_anchor, by_whole = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole")
-    found = (found.withColumn("runs", F.count("*").over(by_anchor)).where("runs > 1")
-             .withColumn("copies", F.count("*").over(by_whole))
-             .withColumn("number", F.row_number().over(by_whole.orderBy("doc_id", "key", "start"))))
     found.write.parquet(f"{folder}/runs")
     found = spark.read.parquet(f"{folder}/runs")
+    strings = found.groupBy("anchor", "whole").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "key", "start", "before", "length")).alias("one"))
+    anchors = strings.groupBy("anchor").agg(F.sum("copies").alias("runs")).where("runs > 1")
+    strings.join(anchors, "anchor").write.parquet(f"{folder}/strings")
+    strings = spark.read.parquet(f"{folder}/strings")
 
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
-    one = found.where("runs > copies and number = 1").withColumnsRenamed({"doc_id": "_id", "key": "_key"})
+    one = strings.where("runs > copies").select("anchor", "whole", "copies", "one.*").withColumnsRenamed({"doc_id": "_id", "key": "_key"})
     segments = one.join(docs, same).select(
         "anchor", "whole", "before", "copies", F.substring("text", F.col("start") + 1, F.col("length")).alias("segment"))
     ranges = segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _compare, "anchor long, whole long, first int, last int")
-    partly = found.where("runs > copies").join(ranges, ["anchor", "whole"]).select(
+    ranges = ranges.unionAll(strings.where("runs = copies").select(
+        "anchor", "whole", F.lit(0).alias("first"), (F.col("one.length") - LENGTH).alias("last")))
+    found = found.join(ranges, ["anchor", "whole"]).select(
         "doc_id", "key", (F.col("start") + F.col("first")).alias("a"), (F.col("start") + F.col("last") + LENGTH).alias("b"))
-    wholly = found.where("runs = copies").select("doc_id", "key", F.col("start").alias("a"), (F.col("start") + F.col("length")).alias("b"))
-    spans = partly.unionAll(wholly).groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).agg(
+    spans = found.groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_key")).agg(
         F.collect_set(F.struct("a", "b")).alias("spans"))
     return docs.join(spans, same, "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
