@@ -10,6 +10,7 @@ Pairs above the match threshold are then compared on their full sets.
 
 from __future__ import annotations
 
+import functools
 import itertools
 
 import numpy as np
@@ -26,6 +27,38 @@ COORDINATES, MATCHES = 32, 15
 BLOCK = 256
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_CODES = np.arange(1, 257, dtype=np.uint64)
+_CODES[ord("A"):ord("Z") + 1] += np.uint64(32)
+_CODES[[0x20, *range(0x09, 0x0E)]] = 0
+
+
+@functools.lru_cache(2)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2^64."""
+    powers, inverses = np.full(size, _MIX), np.full(size, pow(int(_MIX), -1, 2**64), np.uint64)
+    powers[0] = inverses[0] = 1
+    return np.multiply.accumulate(powers), np.multiply.accumulate(inverses)
+
+
+def hashed_words(texts: list[bytes]):
+    """For each text the hashes of its words, A-Z lower-cased; about a megabyte is hashed at a time."""
+    at = 0
+    while at < len(texts):
+        end, size = at, 0
+        while end < len(texts) and (end == at or size + len(texts[end]) < 1 << 20):
+            size += len(texts[end]) + 1
+            end += 1
+        codes = _CODES[np.frombuffer(b" ".join(texts[at:end]) + b" ", np.uint8)]
+        powers, inverses = _powers(max(1 << 20, 1 << (size - 1).bit_length()))
+        edges = np.flatnonzero(np.diff(codes != 0, prepend=False))
+        starts, ends = edges[::2], edges[1::2]
+        sums = np.concatenate(([np.uint64(0)], np.cumsum(codes * powers[:size])))
+        words = (sums[ends] - sums[starts]) * inverses[starts]
+        words = (words ^ words >> np.uint64(31)) * _MIX
+        words ^= words >> np.uint64(29)
+        bounds = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts[at:end])]))
+        yield from (words[a:b] for a, b in itertools.pairwise(bounds))
+        at = end
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -49,12 +82,11 @@ def _signature(found: np.ndarray) -> np.ndarray:
 
 def signatures(documents: DataFrame, size: int) -> DataFrame:
     """doc_id, number of shingles, a hash that names the set, and its signature."""
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), common.word_hashes(F.col("text")).alias("words"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
     def run(batches):
         for batch in batches:
-            values, offsets = common.ragged(batch.column(1))
-            sets = [shingles(values[a:b].view(np.uint64), size) for a, b in zip(offsets, offsets[1:], strict=False)]
+            sets = [shingles(words, size) for words in hashed_words(batch.column(1).to_pylist())]
             names = [int(np.bitwise_xor.reduce(s * _MIX ^ s >> np.uint64(31)).astype(np.int64)) ^ len(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.int64()),
@@ -183,12 +215,11 @@ def _confirmed(pairs: DataFrame, entries: DataFrame, documents: DataFrame, size:
     """The pairs whose full sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("entry")).distinct().join(entries.select("entry", "doc_id"), "entry")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id").select(
-        "entry", common.word_hashes(F.col("text")).alias("words"))
+        "entry", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
     def read(batches):
         for batch in batches:
-            values, offsets = common.ragged(batch.column(1))
-            sets = [shingles(values[a:b].view(np.uint64), size) for a, b in zip(offsets, offsets[1:], strict=False)]
+            sets = [shingles(words, size) for words in hashed_words(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array([int(np.bitwise_xor.reduce(s * _MIX ^ s >> np.uint64(31)).astype(np.int64)) ^ len(s) for s in sets], pa.int64()),
                 pa.array([np.sort((s >> np.uint64(32)).astype("<u4")).tobytes() for s in sets], pa.binary())], names=["entry", "found", "set"])
