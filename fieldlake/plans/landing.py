@@ -467,8 +467,7 @@ def write_zones(p: Prepared, lake: str) -> str:
 def run(p: Prepared, lake: str) -> DataFrame:
     """Write a prepared feed and return its refined dataset as stored."""
     path = write_zones(p, lake)
-    spark = p.refined.sparkSession
-    return spark.read.parquet(path).select(*REFINED_COLUMNS[p.name], *Z.DATE_PARTS)
+    return Z.read_parquet_or_empty(p.refined.sparkSession, path, refined_frame(p).schema)
 
 
 def run_league(prepared: PreparedDocs, lake: str) -> DataFrame:
@@ -492,31 +491,24 @@ def run_league(prepared: PreparedDocs, lake: str) -> DataFrame:
     )
     path = f"{lake}/refined/league"
     rows = league_rows(prepared)
-    from pyspark.sql import types as T
-    schema = T.StructType([
-        T.StructField("country", T.StringType()), T.StructField("league_name", T.StringType()),
-        T.StructField("type", T.StringType()), T.StructField("season", T.StringType()),
-        T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
-        T.StructField("day", T.IntegerType()),
-    ])
-    present = Z.read_parquet_or_empty(spark, path, schema)
+    present = Z.read_parquet_or_empty(spark, path, rows.schema)
     new = rows.join(present.select("league_name", "season"), ["league_name", "season"], "left_anti")
     Z.append_parquet(new, path, Z.DATE_PARTS)
-    return spark.read.parquet(path).select("country", "league_name", "type", "season", *Z.DATE_PARTS)
+    return Z.read_parquet_or_empty(spark, path, rows.schema)
 
 
-def run_season(prepared: PreparedDocs, lake: str) -> DataFrame:
-    """Replace the run date's refined season partition; the run date is the
-    latest written document date."""
-    spark = prepared.docs.sparkSession
-    rows = season_rows(prepared)
+def dated_season_rows(prepared: PreparedDocs) -> DataFrame:
+    """The season rows under the date of the run: the latest written document's date."""
     run_date = prepared.written.agg(F.max("batch_date")).first()[0]
-    if run_date is None:
-        return rows.select("season", "start_date", "end_date")
-    out = rows.withColumns(V.date_parts(F.lit(run_date)))
+    return season_rows(prepared).withColumns(V.date_parts(F.lit(run_date).cast("date")))
+
+
+def run_season(prepared: PreparedDocs, lake: str) -> DataFrame:
+    """Replace the run date's refined season partition."""
+    rows = dated_season_rows(prepared)
     path = f"{lake}/refined/season"
-    Z.write_refined(out, path)
-    return spark.read.parquet(path).select("season", "start_date", "end_date")
+    Z.write_refined(rows, path)
+    return Z.read_parquet_or_empty(rows.sparkSession, path, rows.schema).select("season", "start_date", "end_date")
 
 
 # --- SQL stating the expected result (DuckDB, tables registered as views by name) ------

@@ -147,7 +147,7 @@ def append_unseen(spark: SparkSession, path: str, new_rows: DataFrame, keys: lis
         unseen = H.assign_dense_ids(unseen, order_col, keys, id_col, offset=max_id)
     if not unseen.isEmpty():
         Z.append_parquet(unseen.select(*columns), path)
-    return spark.read.schema(schema).parquet(path).select(*columns)
+    return Z.read_parquet_or_empty(spark, path, schema).select(*columns)
 
 
 SEASON_SCHEMA = T.StructType([

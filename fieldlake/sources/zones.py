@@ -66,11 +66,14 @@ def append_parquet(df: DataFrame, path: str, partition_cols: list[str] | None =
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A Parquet dataset, or an empty frame of the given schema when none exists yet."""
+    """The schema's columns of a Parquet dataset, or an empty frame when none exists yet."""
+    empty = spark.createDataFrame([], schema)
     try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(path).select(*empty.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty
 
 
 def read_day(spark: SparkSession, path: str, year: int, month: int, day: int, fmt: str = "parquet") -> DataFrame:

@@ -15,6 +15,7 @@ from fieldlake.plans import landing as L
 from fieldlake.plans import warehouse as WH
 from fieldlake.session import work_dir
 from fieldlake.sources import tables as TB
+from fieldlake.sources import zones as Z
 from fieldlake.streaming import jobs as S
 
 
@@ -48,12 +49,9 @@ def landing_stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame
     for _ in range(2):
         S.gate_team_stream(spark, f"{base}/landing", f"{base}/raw", f"{base}/quarantine", f"{base}/checkpoint",
                            rows.schema, exp)
-    cols = ["crawl_id", "league_folder", "season_folder", "team_name", "rank", "point", "expected", "actual"]
-    try:
-        return spark.read.parquet(f"{base}/quarantine").select(*cols)
-    except Exception:
-        return spark.createDataFrame([], "crawl_id bigint, league_folder string, season_folder string, "
-                                         "team_name string, rank string, point string, expected int, actual int")
+    return Z.read_parquet_or_empty(
+        spark, f"{base}/quarantine", "crawl_id bigint, league_folder string, season_folder string, team_name string, "
+                                     "rank string, point string, expected int, actual int")
 
 
 def standings_stream_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,8 +64,9 @@ def standings_stream_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
     for _ in range(2):
         S.gate_standings_stream(spark, f"{base}/landing", f"{base}/admitted", f"{base}/quarantine",
                                 f"{base}/checkpoint", docs.schema, exp)
-    cols = ["doc_id", "league_folder", "group_name", "position", "team_name", "short_name", "points", "playedGames"]
-    return spark.read.parquet(f"{base}/admitted").select(*cols)
+    return Z.read_parquet_or_empty(
+        spark, f"{base}/admitted", "doc_id bigint, league_folder string, group_name string, position bigint, "
+                                   "team_name string, short_name string, points bigint, playedGames bigint")
 
 
 def news_stream_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,7 +76,7 @@ def news_stream_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
     S.land_files(rows, f"{base}/landing", "crawl_id")
     for _ in range(2):
         S.first_sightings_stream(spark, f"{base}/landing", f"{base}/log", f"{base}/checkpoint", rows.schema)
-    return S.read_first_sightings(spark, f"{base}/log")
+    return S.read_first_sightings(spark, f"{base}/log", rows.schema)
 
 
 def core_refresh_on_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
