@@ -2,10 +2,11 @@
 
 Each vector keeps a short list of its nearest known neighbours.  Lists start from cells
 of random hyperplanes and improve in rounds that compare the neighbours of each vector
-with one another.  After each round an audit compares a few hundred vectors with all
-others; rounds go on until enough of their true links lie inside one component.  A list
-full of links is saturated and may miss some, so it grows to all vectors of its
-component, among which links are counted exactly.
+with one another.  Every link found joins two components for good.  Lists then make room
+for the nearest vectors outside the own component, so that no number of near partners
+hides a link to another group.  After each round an audit compares a few hundred vectors
+with all others; rounds go on until enough of their true links lie inside one component.
+Within components links are counted exactly.
 """
 
 from __future__ import annotations
@@ -49,38 +50,52 @@ def _entries(vectors: DataFrame) -> DataFrame:
     return rows.withColumn("entry", F.xxhash64("vector"))
 
 
-def _best(names: np.ndarray, units: np.ndarray, most: int) -> pa.RecordBatch:
-    """Each vector's nearest others among those given."""
+def _best(names: np.ndarray, groups: np.ndarray, units: np.ndarray, most: int, least: float) -> pa.RecordBatch:
+    """Each vector's nearest ones of other groups among those given.
+
+    Links that tie together all that hang together here are added, however many nearer
+    ones a vector has.
+    """
     near = units @ units.T
-    near[names[:, None] == names[None, :]] = -2
-    most = min(most, len(names) - 1)
-    best = np.argpartition(-near, most - 1, axis=1)[:, :most]
-    rows = np.repeat(np.arange(len(names)), most)
-    best = best.ravel()
+    near[groups[:, None] == groups[None, :]] = -2
+    every, most = np.arange(len(names)), min(most, len(names) - 1)
+    rows, best = np.repeat(every, most), np.argpartition(-near, most - 1, axis=1)[:, :most].ravel()
+    linked, lowest, over = near >= least, every, every.copy()
+    while linked.any():
+        offered = np.where(linked, lowest, len(names))
+        at = offered.argmin(1)
+        lower = offered[every, at] < lowest
+        if not lower.any():
+            break
+        over[lower], lowest = at[lower], np.where(lower, offered[every, at], lowest)
+    tied = np.flatnonzero(over != every)
+    rows, best = np.concatenate((rows, tied)), np.concatenate((best, over[tied]))
     kept = near[rows, best] > -2
     return pa.RecordBatch.from_pydict({"a": names[rows[kept]], "b": names[best[kept]], "near": near[rows, best][kept]})
 
 
-def _in_groups(rows: DataFrame, key: str, most: int, split: bool) -> DataFrame:
-    """Compare the vectors of each key, or with `split` of neighbouring keys, in blocks; columns key, entry, vector."""
+def _in_groups(rows: DataFrame, key: str, most: int, least: float, mixed: bool) -> DataFrame:
+    """Compare the vectors of each key, or with `mixed` of neighbouring keys, in blocks; columns key, entry, component, vector.
+
+    Rows are dealt by range, so that a key with many rows is spread over tasks.
+    """
     def run(batches):
-        held_key, names, vectors = None, [], []
+        held_key, names, groups, vectors = None, [], [], []
         for batch in batches:
-            keys, entries, found = (batch.column(i).to_pylist() for i in range(3))
-            for k, entry, vector in zip(keys, entries, found, strict=True):
-                if len(names) >= BLOCK or (not split and k != held_key):
+            for k, entry, group, vector in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                if len(names) >= BLOCK or (not mixed and k != held_key):
                     if len(names) > 1:
-                        yield _best(np.array(names), _units(pa.array(vectors)), most)
-                    names, vectors = [], []
+                        yield _best(np.array(names), np.array(groups), _units(pa.array(vectors)), most, least)
+                    names, groups, vectors = [], [], []
                 held_key = k
                 names.append(entry)
+                groups.append(group)
                 vectors.append(vector)
         if len(names) > 1:
-            yield _best(np.array(names), _units(pa.array(vectors)), most)
+            yield _best(np.array(names), np.array(groups), _units(pa.array(vectors)), most, least)
 
-    rows = rows.select(key, "entry", "vector")
-    rows = rows.repartitionByRange(key, "entry") if split else rows.repartition(key)
-    return rows.sortWithinPartitions(key, "entry").mapInArrow(run, "a long, b long, near double")
+    rows = rows.select(key, "entry", "component", "vector").repartitionByRange(key, "entry")
+    return rows.sortWithinPartitions(key, "entry").mapInArrow(run, "a long, b long, near double").dropDuplicates(["a", "b"])
 
 
 def _cells(entries: DataFrame, seed: int, bits: int) -> DataFrame:
@@ -88,23 +103,34 @@ def _cells(entries: DataFrame, seed: int, bits: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             if batch.num_rows:
-                units = _units(batch.column(1))
+                units = _units(batch.column(2))
                 planes = np.random.default_rng(seed).standard_normal((units.shape[1], bits))
                 keys = (units @ planes > 0) @ (1 << np.arange(bits))
-                yield pa.RecordBatch.from_arrays([pa.array(keys), *batch.columns], names=["cell", "entry", "vector"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), *batch.columns], names=["cell", "entry", "component", "vector"])
 
-    return entries.select("entry", "vector").mapInArrow(run, "cell long, entry long, vector binary")
+    return entries.select("entry", "component", "vector").mapInArrow(run, "cell long, entry long, component long, vector binary")
 
 
-def _shortest(lists: DataFrame) -> DataFrame:
-    best = Window.partitionBy("a").orderBy(F.col("near").desc(), "b")
-    return lists.dropDuplicates(["a", "b"]).withColumn("n", F.row_number().over(best)).where(F.col("n") <= NEIGHBOURS).drop("n")
+def _grouped(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add each entry's component, its own name if it has no link."""
+    return entries.select("entry", "vector").join(groups.withColumnRenamed("node", "entry"), "entry", "left").withColumn(
+        "component", F.coalesce("component", "entry"))
+
+
+def _shortest(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nearest ones outside each vector's component, and two inside it that lead to theirs."""
+    rows = lists.dropDuplicates(["a", "b"])
+    for end in "ab":
+        rows = rows.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group")), end, "left")
+    rows = rows.withColumn("apart", F.coalesce("a_group", "a") != F.coalesce("b_group", "b"))
+    best = Window.partitionBy("a", "apart").orderBy(F.col("near").desc(), "b")
+    rows = rows.withColumn("n", F.row_number().over(best)).where((F.col("n") <= NEIGHBOURS) & (F.col("apart") | (F.col("n") <= 2)))
+    return rows.select("a", "b", "near")
 
 
 def _audit(entries: DataFrame, groups: DataFrame, least: float, queries: int = 256) -> float:
     """Share of the true links of about `queries` vectors that lie inside one component."""
-    grouped = entries.select("entry", "vector").join(groups.withColumnRenamed("node", "entry"), "entry", "left").withColumn(
-        "component", F.coalesce("component", "entry"))
+    grouped = _grouped(entries, groups).select("entry", "vector", "component")
     asked = grouped.orderBy(F.xxhash64(F.lit(5), "entry")).limit(queries).collect()
     if not asked:
         return 1.0
@@ -174,17 +200,26 @@ def link(vectors: DataFrame, least: float = 0.95, recall: float = 0.995, rounds:
         F.first("vector").alias("vector"), F.count("*").alias("copies")).write.parquet(f"{folder}/entries")
     entries = spark.read.parquet(f"{folder}/entries")
     bits = max(0, (entries.count() // 128).bit_length())
-    lists = _in_groups(_cells(entries, 0, bits), "cell", NEIGHBOURS, split=True)
+    groups = spark.createDataFrame([], "node long, component long")
+    lists = spark.createDataFrame([], "a long, b long, near double")
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
     for number in range(rounds):
-        lists = lists.unionAll(_in_groups(_cells(entries, number + 1, bits), "cell", NEIGHBOURS, split=True))
-        _shortest(lists).write.parquet(f"{folder}/lists{number}")
-        lists = spark.read.parquet(f"{folder}/lists{number}")
+        known = _grouped(entries, groups)
+        near = _in_groups(_cells(known, number + 1, bits), "cell", NEIGHBOURS, least, mixed=True)
+        if number == 0:
+            near = near.unionAll(_in_groups(_cells(known, 0, bits), "cell", NEIGHBOURS, least, mixed=True))
+        near = stored(near, f"near{number}")
+        lists = stored(_shortest(lists.unionAll(near), groups), f"lists{number}")
         both = lists.select(F.col("a").alias("of"), F.col("b").alias("entry")).unionAll(
             lists.select(F.col("b").alias("of"), F.col("a").alias("entry"))).distinct()
-        joined = _in_groups(both.join(entries.select("entry", "vector"), "entry"), "of", 2, split=False)
-        _shortest(lists.unionAll(joined)).write.parquet(f"{folder}/joined{number}")
-        lists = spark.read.parquet(f"{folder}/joined{number}")
-        groups = components(lists.where(F.col("near") >= least).select("a", "b"))
+        joined = stored(_in_groups(both.join(known, "entry"), "of", 2, least, mixed=False), f"joined{number}")
+        lists = lists.unionAll(joined)
+        links = near.unionAll(joined).where(F.col("near") >= least).select("a", "b")
+        groups = components(links.unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
         found = _audit(entries, groups, least)
         if found >= recall:
             break

@@ -32,5 +32,18 @@ def test_links_equal_a_comparison_of_all_vectors(spark):
         assert (got[10_000 + i].n_links, got[10_000 + i].component_id) == (0, 10_000 + i)
 
 
+def test_links_between_dense_groups_are_kept(spark):
+    rng = np.random.default_rng(3)
+    x = np.zeros((40, 48))
+    x[:, 0], x[:20, 1], x[20:, 1] = 1, 0.14, -0.14
+    x[:, 2:42] = 0.08 * np.eye(40)
+    x = x[rng.permutation(40)]
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    near = unit @ unit.T
+    assert near.min() > 0.952 and ((near > 0.99).sum(1) == 20).all()
+    got = neighbours.link(spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)], "vec_id long, embedding array<double>"))
+    assert {(r.n_links, r.component_id) for r in got.collect()} == {(39, 0)}
+
+
 def test_no_vectors(spark):
     assert neighbours.link(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
