@@ -4,13 +4,15 @@ Each vector keeps a short list of its nearest known neighbours.  Lists start fro
 of random hyperplanes and improve in rounds that compare the neighbours of each vector
 with one another.  Every link found joins two components for good.  Lists then make room
 for the nearest vectors outside the own component, so that no number of near partners
-hides a link to another group.  After each round an audit compares a few hundred vectors
-with all others; rounds go on until enough of their true links lie inside one component.
-Within components links are counted exactly.
+hides a link to another group.  After each round an audit compares a sample with all
+vectors and adds the links it finds; rounds go on until nearly all were known.  Within
+components links are counted exactly.
 """
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +24,7 @@ from fieldlake.session import work_dir
 
 NEIGHBOURS = 8
 BLOCK = 512
+SAMPLE = 4096
 
 
 def _units(column) -> np.ndarray:
@@ -128,24 +131,56 @@ def _shortest(lists: DataFrame, groups: DataFrame) -> DataFrame:
     return rows.select("a", "b", "near")
 
 
-def _audit(entries: DataFrame, groups: DataFrame, least: float, queries: int = 256) -> float:
-    """Share of the true links of about `queries` vectors that lie inside one component."""
-    grouped = _grouped(entries, groups).select("entry", "vector", "component")
-    asked = grouped.orderBy(F.xxhash64(F.lit(5), "entry")).limit(queries).collect()
-    if not asked:
-        return 1.0
-    names, own = np.array([r.entry for r in asked]), np.array([r.component for r in asked])
-    units = _units(pa.array([bytes(r.vector) for r in asked]))
-
-    def run(batches):
-        for batch in batches:
-            if batch.num_rows:
-                linked = (_units(batch.column(1)) @ units.T >= least) & (batch.column(0).to_numpy()[:, None] != names)
-                same = linked & (batch.column(2).to_numpy()[:, None] == own)
-                yield pa.RecordBatch.from_pydict({"links": [int(linked.sum())], "found": [int(same.sum())]})
+def _audit(known: DataFrame, least: float, number: int, enough: int, folder: str) -> tuple[float, DataFrame]:
+    """Compare a sample with all vectors; returns its recall and the missed links, as pairs a and b.
 
-    total = grouped.mapInArrow(run, "links long, found long").agg(F.sum("links"), F.sum("found")).first()
-    return total[1] / total[0] if total[0] else 1.0
+    Recall is the mean, over linked vectors, of the share of their links inside their
+    component.  The largest component and all others are judged apart and the lower
+    mean counts, so that one large group cannot hide what is missed elsewhere.  The
+    sample grows until it holds `enough` linked vectors outside the largest component, or
+    all vectors.
+    """
+    spark = known.sparkSession
+    largest = known.groupBy("component").count().orderBy(F.desc("count"), "component").first()
+    shares, missed, last = ([], []), None, None
+    order = F.xxhash64(F.lit(number + 5), "entry")
+    for part in itertools.count():
+        rest = known if last is None else known.where(order > last)
+        asked = rest.withColumn("order", order).orderBy("order").limit(SAMPLE).collect()
+        if not asked:
+            break
+        last = asked[-1].order
+        names, own = np.array([r.entry for r in asked]), np.array([r.component for r in asked])
+        units = _units(pa.array([bytes(r.vector) for r in asked]))
+
+        def run(batches, names=names, own=own, units=units):
+            for batch in batches:
+                for at in range(0, batch.num_rows, BLOCK):
+                    entries, groups, vectors = batch.slice(at, BLOCK).columns
+                    groups = groups.to_numpy()
+                    linked = (_units(vectors) @ units.T >= least) & (entries.to_numpy()[:, None] != names)
+                    same = groups[:, None] == own
+                    inside = (linked & same).sum(0)
+                    held = np.flatnonzero(inside)
+                    row, column = np.nonzero(linked & ~same)
+                    pairs, counts = np.unique(np.stack((column, groups[row])), axis=1, return_counts=True)
+                    yield pa.RecordBatch.from_pydict({
+                        "own": np.concatenate((own[held], own[pairs[0]])), "asked": np.concatenate((names[held], names[pairs[0]])),
+                        "component": np.concatenate((own[held], pairs[1])), "links": np.concatenate((inside[held], counts))})
+
+        rows = known.select("entry", "component", "vector").mapInArrow(run, "own long, asked long, component long, links long")
+        rows.groupBy("own", "asked", "component").agg(F.sum("links").alias("links")).write.parquet(f"{folder}/audit{number}-{part}")
+        rows = spark.read.parquet(f"{folder}/audit{number}-{part}")
+        inside = F.sum(F.when(F.col("own") == F.col("component"), F.col("links")).otherwise(0))
+        for r in rows.groupBy("own", "asked").agg((inside / F.sum("links")).alias("share")).collect():
+            shares[r.own != largest.component].append(r.share)
+        rows = rows.where("own != component").select(F.col("own").alias("a"), F.col("component").alias("b"))
+        missed = rows if missed is None else missed.unionAll(rows)
+        if len(shares[1]) >= enough:
+            break
+    if missed is None:
+        missed = spark.createDataFrame([], "a long, b long")
+    return min((float(np.mean(s)) for s in shares if s), default=1.0), missed
 
 
 def _count_links(members: DataFrame, least: float) -> DataFrame:
@@ -185,13 +220,14 @@ def _count_links(members: DataFrame, least: float) -> DataFrame:
         F.sum("others").alias("others"))
 
 
-def link(vectors: DataFrame, least: float = 0.95, recall: float = 0.995, rounds: int = 6) -> DataFrame:
+def link(vectors: DataFrame, least: float = 0.95, recall: float = 0.995) -> DataFrame:
     """Link vectors with a cosine of at least `least`.
 
     `vectors` has vec_id and embedding (array of float or double, all of one length).
     Returns vec_id, n_links, component_id (smallest vec_id reachable) and recall (of the
-    last audit).  Vectors that are null, zero or hold null or non-finite parts link with
-    nothing; equal vectors always link.  Ends early once an audit finds `recall` of the links.
+    last audit, before the links it missed were added).  Vectors that are null, zero or hold null or non-finite parts link with
+    nothing; equal vectors always link.  Ends once an audit finds `recall` of the links; each
+one that fails adds what it found and doubles the next sample, at last to all vectors.
     """
     spark, folder = vectors.sparkSession, work_dir(vectors.sparkSession, "neighbours")
     _entries(vectors).write.parquet(f"{folder}/vectors")
@@ -207,7 +243,10 @@ def link(vectors: DataFrame, least: float = 0.95, recall: float = 0.995, rounds:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    for number in range(rounds):
+    def joined_by(links: DataFrame, groups: DataFrame) -> DataFrame:
+        return components(links.unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+
+    for number in itertools.count():
         known = _grouped(entries, groups)
         near = _in_groups(_cells(known, number + 1, bits), "cell", NEIGHBOURS, least, mixed=True)
         if number == 0:
@@ -219,8 +258,10 @@ def link(vectors: DataFrame, least: float = 0.95, recall: float = 0.995, rounds:
         joined = stored(_in_groups(both.join(known, "entry"), "of", 2, least, mixed=False), f"joined{number}")
         lists = lists.unionAll(joined)
         links = near.unionAll(joined).where(F.col("near") >= least).select("a", "b")
-        groups = components(links.unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        found = _audit(entries, groups, least)
+        groups = joined_by(links, groups)
+        found, missed = _audit(_grouped(entries, groups), least, number, 256 << number, folder)
+        if not missed.isEmpty():
+            groups = joined_by(missed, groups)
         if found >= recall:
             break
     members = entries.join(groups.withColumnRenamed("node", "entry"), "entry")

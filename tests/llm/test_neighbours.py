@@ -45,5 +45,20 @@ def test_links_between_dense_groups_are_kept(spark):
     assert {(r.n_links, r.component_id) for r in got.collect()} == {(39, 0)}
 
 
+def test_a_large_group_does_not_hide_missed_pairs(spark):
+    rng = np.random.default_rng(4)
+    group = rng.standard_normal(64) + 0.1 * rng.standard_normal((2000, 64))
+    first = rng.standard_normal((1500, 64))
+    other = rng.standard_normal((1500, 64))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    other -= (other * first).sum(1)[:, None] * first
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    x = np.concatenate((group, first, 0.951 * first + np.sqrt(1 - 0.951 ** 2) * other))
+    got = neighbours.link(spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)], "vec_id long, embedding array<double>"))
+    found = {r.vec_id: r.component_id for r in got.collect()}
+    assert sum(found[i + 1500] == i for i in range(2000, 3500)) >= 0.995 * 1500
+    assert all(found[i] == 0 for i in range(2000))
+
+
 def test_no_vectors(spark):
     assert neighbours.link(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
