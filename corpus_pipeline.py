@@ -13,7 +13,10 @@ from fieldlake.session import work_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no known language: those without text or without a letter."""
-    found = language.identify(docs, language.train(docs))
+    model = language.train(docs)
+    if not model.members:  # no labelled text to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model)
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
