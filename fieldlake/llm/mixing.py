@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most_repeats: float = 2
     `sizes` has source and source_size.  Sources in code point order (null last) take
     `weights` in turn and share `share` times all words.  A source stops at
     `most_repeats` times its size; the excess is shared by weight among the others.
-    The level at which a source is full is its limit over its weight, so one pass over
-    the sources in that order finds the final level.
+    The level at which a source is full is its limit over its weight.  Filling sources in
+    that order, the level left for the others rises up to the first that stays open and
+    only falls from there, so the final level is the largest among those not full.
     """
     order = Window.orderBy(F.col("source").isNull(), "source")
     cycle = F.array(*[F.lit(float(w)) for w in weights])
@@ -28,7 +31,7 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most_repeats: float = 2
             .withColumn("filled", F.coalesce(F.sum("limit").over(by_level), F.lit(0.0)))
             .withColumn("open", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(by_level), F.lit(0.0)))
             .withColumn("level", (F.col("total") - F.col("filled")) / F.col("open")))
-    stop = F.min(F.when(F.col("level") <= F.col("full"), F.col("level"))).over(everything)
+    stop = F.max(F.when(F.col("level") <= F.col("full"), F.col("level"))).over(everything)
     return rows.select("source", "source_size", F.least("limit", F.coalesce(stop * F.col("weight"), "limit")).alias("target"))
 
 
@@ -63,10 +66,10 @@ def mix(documents: DataFrame, share: float = 1.5, most_repeats: int = 2, weights
 
     Each source's documents are dealt by hash into shards of about `shard_documents`.
     Sources get whole blocks by their targets, their shards by their words.  A shard
-    lines its documents up in seeded order and gives its quota's blocks from the start,
-    after as many whole passes as the quota holds.  No document is taken more than
-    `most_repeats` times.  Adds size, source_size, target and taken to the input's
-    columns doc_id and source; `text_key` tells repeated ids apart.  Null or blank
+    gives every document as often as its quota holds all its words, then goes through
+    its documents in seeded order and takes those that still fit.  Documents are taken
+    whole and at most `most_repeats` times.  Adds size, source_size, target and taken to the
+    input's columns doc_id and source; `text_key` tells repeated ids apart.  Null or blank
     texts have size 0 and are never taken; equal rows are interchangeable.
     """
     docs = documents.select(
@@ -82,38 +85,41 @@ def mix(documents: DataFrame, share: float = 1.5, most_repeats: int = 2, weights
     order = F.xxhash64(F.lit(seed), "doc_id", "text_key")
     docs = (docs.join(blocks, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
             .withColumn("order", order).withColumn("shard", F.pmod(F.xxhash64(F.lit(seed + 1), "order"), F.col("shards"))))
-    shards = docs.groupBy("source", "shard", "source_blocks").agg(F.sum("size").alias("shard_size"))
+    full = F.col("target") >= most_repeats * F.col("source_size")
+    shards = docs.groupBy("source", "shard", "source_blocks", full.alias("full")).agg(F.sum("size").alias("shard_size"))
     shards = apportion(shards, ["source"], ["shard"], "shard_size", "source_blocks").select(
         F.col("source").alias("_source"), F.col("shard").alias("_shard"), "shard_size",
-        F.least(F.col("quota") * block_words, most_repeats * F.col("shard_size")).alias("words"))
+        F.when(F.col("full"), most_repeats * F.col("shard_size"))
+        .otherwise(F.least(F.col("quota") * block_words, most_repeats * F.col("shard_size"))).alias("words"))
     docs = docs.join(shards, F.col("source").eqNullSafe(F.col("_source")) & (F.col("shard") == F.col("_shard")))
-    before = F.sum("size").over(Window.partitionBy("source", "shard").orderBy("order", "size")
-                                .rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    passes = F.when(F.col("shard_size") > 0, F.floor(F.col("words") / F.col("shard_size"))).otherwise(0)
-    rest = F.col("words") - passes * F.col("shard_size")
-    taken = passes * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - before))
-    return docs.select("doc_id", "source", "text_key", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    columns = ["doc_id", "source", "text_key", "size", "source_size", "target"]
+    types = {f.name: f.dataType.simpleString() for f in docs.schema}
+    return docs.select(*columns, "order", "words", "shard").groupBy("source", "shard").applyInArrow(
+        _fill, ", ".join(f"{c} {types[c]}" for c in columns) + ", taken long")
+
+
+def _fill(shard: pa.Table) -> pa.Table:
+    """Take a shard's documents until its quota of words is used up."""
+    shard = shard.sort_by([("order", "ascending"), ("size", "ascending")])
+    size, words = shard["size"].to_numpy(), shard["words"][0].as_py()
+    passes, left = divmod(words, max(1, int(size.sum())))
+    taken, at = size * passes, 0
+    while left and at < len(size):
+        fits = int(np.searchsorted(np.cumsum(size[at:]), left, side="right"))
+        taken[at:at + fits] += size[at:at + fits]
+        left -= int(size[at:at + fits].sum())
+        at += fits + 1  # the next document is longer than what is left
+    return shard.drop_columns(["order", "words", "shard"]).append_column("taken", pa.array(taken, pa.int64()))
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
-    """The mix itself: each document as often as taken, in the columns of `documents`.
-
-    A last, partly taken pass gives the document's first words up to the block's end.
-    """
+    """The mix itself: each document as often as taken, in the columns of `documents`."""
     taken = mix(documents, **options).where("taken > 0").groupBy("doc_id", "text_key").agg(
-        F.max("taken").alias("_taken"), F.max("size").alias("_size"))
+        F.max(F.expr("taken div size")).cast("int").alias("_copies"))
     rows = documents.withColumn("_key", common.text_key("text")).join(
-        taken.select(F.col("doc_id").alias("_id"), F.col("text_key"), "_taken", "_size"),
-        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("text_key")))
-    whole = F.array_repeat(F.col("_size"), (F.col("_taken") / F.col("_size")).cast("int"))
-    part = F.col("_taken") % F.col("_size")
-    rows = rows.withColumn("_words", F.explode(F.when(part > 0, F.array_append(whole, part)).otherwise(whole)))
-    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*" + common.WORD), F.lit(0))
-    text = F.when(F.col("_words") < F.col("_size"), F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")).otherwise(F.col("text"))
-    rows = rows.withColumn("text", text)
-    if "n_chars" in documents.columns:
-        rows = rows.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return rows.select(*documents.columns)
+        taken.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"), "_copies"),
+        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text_key")))
+    return rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[documents[c] for c in documents.columns])
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ def test_sources_come_near_their_targets(spark):
     for r in got:
         assert r.source_size == sizes[r.source] and abs(r.target - want[r.source]) < 1e-6 * (1 + r.target)
     for s, t in want.items():
-        assert abs(taken[s] - t) <= 0.02 * t + 300
+        # a document is taken whole, so only the long one of this source can miss its target
+        assert abs(taken[s] - t) <= 0.02 * t + 300 or (s == "c" and abs(taken[s] - t) <= 50_000)
     assert Counter(result.collect()) == Counter(got)
     mixed = mixing.mixed_documents(documents, shard_documents=50)
     assert mixed.columns == documents.columns
@@ -67,6 +68,24 @@ def test_sources_come_near_their_targets(spark):
     for r in mixed.where("doc_id != 3").collect():
         words[r.doc_id] += len(r.text.split())
     assert words == Counter({r.doc_id: r.taken for r in got if r.taken and r.doc_id not in (None, 3)})
+    whole = {(r.doc_id, r.text) for r in documents.collect()}
+    assert all((r.doc_id, r.text) in whole for r in mixed.collect())
+
+
+def test_many_sources_of_similar_size_reach_their_targets(spark):
+    rng = random.Random(8)
+    rows = [(i, "w " * rng.randint(20, 200), f"s{i % 8}") for i in range(2400)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    sizes, taken = defaultdict(int), defaultdict(int)
+    for r in got:
+        sizes[r.source] += r.size
+        taken[r.source] += r.taken
+    want = expected_targets(sizes)
+    full = [s for s in sizes if want[s] == 2 * sizes[s]]
+    assert 1 < len(full) < len(sizes) - 1  # several sources stop at their limit, several do not
+    for r in got:
+        assert abs(r.target - want[r.source]) < 1e-6 * r.target and r.taken % r.size == 0
+    assert all(abs(taken[s] - want[s]) <= 200 for s in sizes)
 
 
 def test_no_documents(spark):
