@@ -44,6 +44,7 @@ class Scd2Spec:
     carried: tuple[str, ...] = ()
     columns: tuple[str, ...] = ()  # business columns in published order
     id_col: str = "id"
+    set_aside: bool = False  # leave conflicting keys out of a load date instead of failing
 
     @property
     def value_cols(self) -> list[str]:
@@ -65,18 +66,23 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def collapse_repeats(rows: DataFrame, spec: Scd2Spec, date_col: str = "load_date",
-                     check: bool = True) -> DataFrame:
-    """Collapse exact repeats per load date; fail on two different rows for one key.
+def collapse_repeats(rows: DataFrame, spec: Scd2Spec, date_col: str = "load_date") -> DataFrame:
+    """The distinct rows of each load date, materialized once for all that follows."""
+    return _materialize(rows.select(*spec.value_cols, date_col).distinct())
 
-    The collapsed rows are materialized once, so the conflict check and the
-    history that follows do not recompute the plan that produced them."""
-    d = _materialize(rows.select(*spec.value_cols, date_col).distinct())
-    if check:
-        bad = d.groupBy(*spec.keys, date_col).count().where(F.col("count") > 1).limit(1).collect()
+
+def split_conflicts(distinct: DataFrame, spec: Scd2Spec, date_col: str = "load_date") -> tuple[DataFrame, DataFrame]:
+    """Rows that are alone with their key and load date, and the conflicting others.
+
+    Fails on the others unless the table sets them aside."""
+    per_key = Window.partitionBy(*spec.keys, date_col)
+    counted = distinct.withColumn("_rows", F.count(F.lit(1)).over(per_key))
+    conflicting = counted.where("_rows > 1").drop("_rows")
+    if not spec.set_aside:
+        bad = conflicting.limit(1).collect()
         if bad:
             raise ConflictingRowsError(f"{spec.name}: two different rows for one key on one load date: {bad[0]}")
-    return d
+    return counted.where("_rows = 1").drop("_rows"), conflicting
 
 
 def _changed(spec: Scd2Spec, w: Window) -> Column:
@@ -116,13 +122,17 @@ def assign_dense_ids(df: DataFrame, order_col: str, tiebreak: list[str], id_col:
     )
 
 
-def full_history(rows: DataFrame, spec: Scd2Spec, date_col: str = "load_date", check: bool = True) -> DataFrame:
-    """History with ids from an empty start, every load date applied in order."""
-    collapsed = collapse_repeats(rows, spec, date_col, check)
-    versions = history_from_rows(collapsed, spec, date_col)
+def with_ids(clean: DataFrame, spec: Scd2Spec, date_col: str = "load_date") -> DataFrame:
+    """History with ids of rows without conflicts, every load date applied in order."""
+    versions = history_from_rows(clean, spec, date_col)
     return assign_dense_ids(versions, "valid_from", list(spec.keys), spec.id_col).select(*spec.published())
 
 
+def full_history(rows: DataFrame, spec: Scd2Spec, date_col: str = "load_date") -> DataFrame:
+    """History with ids from an empty start; conflicting keys fail or are left out of their load date."""
+    return with_ids(split_conflicts(collapse_repeats(rows, spec, date_col), spec, date_col)[0], spec, date_col)
+
+
 # --- versioned storage --------------------------------------------------------------
 
 MARKER = "_COMMITTED"
@@ -136,6 +146,7 @@ class StoreState:
     watermark: str | None = None  # latest applied load date (ISO)
     segments: list[int] = field(default_factory=list)  # versions holding closed rows
     inputs: list[int] = field(default_factory=list)  # versions holding applied input rows
+    quarantines: list[int] = field(default_factory=list)  # versions holding rows set aside
 
 
 class Scd2Store:
@@ -191,7 +202,7 @@ class Scd2Store:
             return StoreState()
         meta = json.loads(self._read_text(f"v={best}/{META}") or "{}")
         return StoreState(best, meta.get("max_id", 0), meta.get("watermark"), meta.get("segments", []),
-                          meta.get("inputs", []))
+                          meta.get("inputs", []), meta.get("quarantines", []))
 
     def read(self) -> DataFrame | None:
         """All versions of the latest complete table version, or None before the first."""
@@ -207,28 +218,51 @@ class Scd2Store:
             out = out.unionByName(p)
         return out.select(*self.spec.published())
 
+    def quarantine(self) -> DataFrame | None:
+        """Rows set aside, with their load dates; None for a table that sets nothing aside or is new."""
+        st = self.state()
+        if not (self.spec.set_aside and st.quarantines):
+            return None
+        return self.spark.read.parquet(*[f"{self.path}/v={n}/quarantine" for n in st.quarantines])
+
+    def applied(self, state: StoreState, since: dt.date | None = None) -> DataFrame:
+        """Input rows of the complete versions, read only from `since` on."""
+        rows = self.spark.read.parquet(f"{self.path}/applied").where(F.col("version").isin(state.inputs))
+        return (rows if since is None else rows.where(F.col("applied_date") >= F.lit(since))).drop("version", "applied_date")
+
     def merge(self, rows: DataFrame, date_col: str = "load_date") -> StoreState:
         """Apply rows not applied before; a replayed or empty input leaves the table as it is.
 
-        Applied rows are kept beside each version.  Load dates later than the latest
-        applied one extend the current versions; an earlier one rebuilds the history from
-        all applied rows, with new ids, as if every date had come in order."""
+        Applied rows are kept by load date, and only dates at hand are read again.  Load
+        dates later than the latest applied one extend the current versions; an earlier one
+        rebuilds the history from all applied rows, with new ids, as if every date had come in
+        order.  Keys set aside on a date go to the quarantine and keep their history."""
         spec = self.spec
         st = self.state()
         batch = collapse_repeats(rows, spec, date_col)
-        if st.inputs:
-            applied = self.spark.read.parquet(*[f"{self.path}/v={i}/applied" for i in st.inputs])
-            batch = _materialize(batch.subtract(applied.select(*batch.columns)))
         first, latest = batch.agg(F.min(date_col), F.max(date_col)).first()
         if latest is None:
             return st
+        applied_until = dt.date.fromisoformat(st.watermark) if st.watermark else None
+        late = applied_until is not None and first <= applied_until
+        if late:
+            batch = _materialize(batch.subtract(self.applied(st, first).select(*batch.columns)))
+            first, latest = batch.agg(F.min(date_col), F.max(date_col)).first()
+            if latest is None:
+                return st
+            late = first <= applied_until
         n = st.version + 1
-        vdir = f"{self.path}/v={n}"
-        batch.write.mode("overwrite").parquet(f"{vdir}/applied")
-        if st.watermark is not None and first <= dt.date.fromisoformat(st.watermark):
-            everything = _materialize(full_history(applied.select(*batch.columns).unionByName(batch), spec, date_col))
-            latest = max(latest, dt.date.fromisoformat(st.watermark))
-            return self._publish(everything, StoreState(n, 0, latest.isoformat(), [n], [*st.inputs, n]))
+        batch.withColumn("version", F.lit(n)).withColumn("applied_date", F.col(date_col)).hint(
+            "rebalance", "applied_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "version", "applied_date").parquet(f"{self.path}/applied")
+        if late:
+            batch = self.applied(st).select(*batch.columns).unionByName(batch)
+        batch, conflicting = split_conflicts(batch, spec, date_col)
+        if spec.set_aside:
+            conflicting.write.mode("overwrite").parquet(f"{self.path}/v={n}/quarantine")
+        if late:
+            everything = _materialize(with_ids(batch, spec, date_col))
+            return self._publish(everything, StoreState(n, 0, max(latest, applied_until).isoformat(), [n], [*st.inputs, n], [n]))
         if st.version:
             cur = self.spark.read.parquet(f"{self.path}/v={st.version}/current")
             seeds = cur.select(*spec.value_cols, F.col("valid_from").alias(date_col), spec.id_col,
@@ -253,7 +287,8 @@ class Scd2Store:
         kept = versions.where(F.col("_seed"))
         allv = kept.drop("_seed").unionByName(new_ids.drop("_seed")).select(*spec.published())
         allv = _materialize(allv)
-        return self._publish(allv, StoreState(n, st.max_id, latest.isoformat(), [*st.segments, n], [*st.inputs, n]))
+        return self._publish(allv, StoreState(n, st.max_id, latest.isoformat(), [*st.segments, n], [*st.inputs, n],
+                                             [*st.quarantines, n]))
 
     def _publish(self, history: DataFrame, state: StoreState) -> StoreState:
         """Write a version's current and closed rows, then its metadata and the marker."""
@@ -263,6 +298,7 @@ class Scd2Store:
         state.max_id = max(state.max_id, history.agg(F.max(self.spec.id_col)).first()[0] or 0)
         self._write_text(f"v={state.version}/{META}", json.dumps({
             "max_id": state.max_id, "watermark": state.watermark, "segments": state.segments, "inputs": state.inputs,
+            "quarantines": state.quarantines,
         }))
         self._write_text(f"v={state.version}/{MARKER}", "")
         return state

@@ -46,6 +46,11 @@ def _fill_text(c: Column) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit("0")).otherwise(c)
 
 
+def _fill_blank(c: Column) -> Column:
+    """As `_fill_text`, and text of white space only counts as empty too."""
+    return F.when(c.isNull() | c.rlike(r"^[\s\u00A0]*$"), F.lit("0")).otherwise(c)
+
+
 def _batch_meta(verdicts: DataFrame, expectations: DataFrame) -> DataFrame:
     """Batch context joined with the league's canonical name and season label."""
     return verdicts.join(
@@ -105,7 +110,7 @@ def _clean_payrolls(a: DataFrame) -> DataFrame:
     m = V.money_or_zero_when_blank
     return a.select(
         "league_folder", "season_folder", "batch_date",
-        F.col("team").alias("club_name"),
+        _fill_text(F.col("team")).alias("club_name"),
         F.col("league_name").alias("league"),
         F.coalesce(F.col("season"), F.col("season_label")).alias("season"),
         m("gross_w").alias("gross_week"),
@@ -136,8 +141,8 @@ def _clean_salaries(a: DataFrame) -> DataFrame:
     m = V.money_or_zero
     return a.select(
         "league_folder", "season_folder", "batch_date",
-        _fill_text(F.col("player_name")).alias("player_name"),
-        _fill_text(F.col("team")).alias("club_name"),
+        _fill_blank(F.col("player_name")).alias("player_name"),
+        _fill_blank(F.col("team")).alias("club_name"),
         F.col("league_name").alias("league"),
         F.coalesce(F.col("season"), F.col("season_label")).alias("season"),
         m("gross_w").alias("gross_week"),
@@ -542,7 +547,8 @@ def _currency_sql(c: str) -> str:
 _DATE_PARTS_SQL = "CAST(year(ok.d) AS INTEGER) AS year, CAST(month(ok.d) AS INTEGER) AS month, CAST(day(ok.d) AS INTEGER) AS day"
 
 PAYROLLS_LANDING_TO_REFINED_SQL = _gated_sql("payroll_rows") + f"""
-SELECT p.team AS club_name, ok.canonical_name AS league, coalesce(p.season, ok.label) AS season,
+SELECT CASE WHEN p.team IS NULL OR p.team = '' THEN '0' ELSE p.team END AS club_name, ok.canonical_name AS league,
+       coalesce(p.season, ok.label) AS season,
        {_money_sql('gross_w', True, False)} AS gross_week, {_money_sql('gross_y', True, False)} AS gross_year,
        {_money_sql('gross_keeper', True, False)} AS keeper, {_money_sql('gross_defense', True, False)} AS defense,
        {_money_sql('gross_midfield', True, False)} AS midfield, {_money_sql('gross_forward', True, False)} AS forward,
@@ -564,8 +570,8 @@ def _contract_date_sql(c: str) -> str:
 
 
 SALARIES_LANDING_TO_REFINED_SQL = _gated_sql("salary_rows") + f"""
-SELECT CASE WHEN p.player_name IS NULL OR p.player_name = '' THEN '0' ELSE p.player_name END AS player_name,
-       CASE WHEN p.team IS NULL OR p.team = '' THEN '0' ELSE p.team END AS club_name,
+SELECT CASE WHEN p.player_name IS NULL OR regexp_full_match(p.player_name, '[\\s\u00A0]*') THEN '0' ELSE p.player_name END AS player_name,
+       CASE WHEN p.team IS NULL OR regexp_full_match(p.team, '[\\s\u00A0]*') THEN '0' ELSE p.team END AS club_name,
        ok.canonical_name AS league, coalesce(p.season, ok.label) AS season,
        {_money_sql('gross_w', False, True)} AS gross_week, {_money_sql('gross_y', False, True)} AS gross_year,
        {_contract_date_sql('signed')} AS signed, {_contract_date_sql('expiration')} AS expiration,

@@ -20,6 +20,7 @@ from fieldlake.sources import zones as Z
 
 CLUB_INFO = H.Scd2Spec(
     "club_info",
+    set_aside=True,
     keys=("club_name", "season"),
     tracked=("point", "position", "manager", "playedGames", "won", "draw", "lost", "goalDifference",
              "goalsFor", "goalsAgainst"),
@@ -44,6 +45,7 @@ CLUB_EXPENSE = H.Scd2Spec(
 )
 PLAYER_INFO = H.Scd2Spec(
     "player_info",
+    set_aside=True,
     keys=("club_name", "player_name", "season"),
     tracked=("match_played", "minutes", "goal", "assist", "xG", "xAG"),
     carried=("age", "nationality", "position"),
@@ -261,7 +263,9 @@ def refined(spark: SparkSession, lake: str, table: str) -> DataFrame | None:
     """All refined rows of a warehouse table with their load date, or None before the first."""
     try:
         df = spark.read.parquet(f"{lake}/refined/{STAGING[table]}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if table == "leagues":
         df = df.withColumnsRenamed(LEAGUE_RENAMES)

@@ -1,5 +1,6 @@
 """Type-2 history: the merge scenario, replays, and one pass against batch by batch."""
 
+import dataclasses
 import datetime as dt
 import os
 import tempfile
@@ -68,6 +69,42 @@ def test_repeats_collapse_and_conflicts_fail(spark):
         H.full_history(bad, SPEC)
 
 
+def test_conflicting_key_is_set_aside_beside_a_clean_one(spark):
+    spec = dataclasses.replace(SPEC, set_aside=True)
+    days = {D1: [("A", "L1", 1), ("B", "L1", 5)], D2: [("A", "L1", 2), ("A", "L1", 3), ("B", "L1", 6), ("N", "L1", 1), ("N", "L2", 1)],
+            D3: [("A", "L1", 3), ("B", "L1", 6)]}
+    frame = lambda dates: spark.createDataFrame([(*r, d) for d in dates for r in days[d]], SCHEMA)
+    expected = {("A", 1, D1, D3, False), ("A", 3, D3, OPEN, True), ("B", 5, D1, D2, False), ("B", 6, D2, OPEN, True)}
+    assert summary(H.full_history(frame(days), spec)) == expected
+    set_aside = {(c, p, D2) for c, _, p in days[D2] if c != "B"}
+    for order in ([D1, D2, D3], [D3, D1, D2]):  # in order, and with late dates
+        store = H.Scd2Store(spark, tempfile.mkdtemp(prefix="scd2-"), spec)
+        for d in order:
+            store.merge(frame([d]))
+        assert summary(store.read()) == expected
+        check_ids(store.read())
+        assert {(r["club"], r["point"], r["load_date"]) for r in store.quarantine().collect()} == set_aside
+
+
+def test_conflict_that_arrives_in_two_parts(spark):
+    store = H.Scd2Store(spark, tempfile.mkdtemp(prefix="scd2-"), dataclasses.replace(SPEC, set_aside=True))
+    store.merge(rows(spark, [D1]))
+    store.merge(spark.createDataFrame([("A", "L1", 99, D1)], SCHEMA))
+    assert "A" not in {r["club"] for r in store.read().collect()}
+    assert {r["point"] for r in store.quarantine().collect()} == {10, 99}
+
+
+def test_merge_reads_only_load_dates_at_hand(spark):
+    store = H.Scd2Store(spark, tempfile.mkdtemp(prefix="scd2-"), SPEC)
+    for d in (D1, D2, D3):
+        store.merge(rows(spark, [d]))
+    again = store.applied(store.state(), D3)
+    assert {r["load_date"] for r in again.collect()} == {D3}
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "applied_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert again.count() == 2
+
+
 def test_incomplete_version_is_invisible(spark):
     path = tempfile.mkdtemp(prefix="scd2-")
     store = H.Scd2Store(spark, path, SPEC)
