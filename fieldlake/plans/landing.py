@@ -16,6 +16,7 @@ three zones and the verdicts and return the refined dataset as stored.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,26 @@ from fieldlake.sources import tables as TB
 from fieldlake.sources import zones as Z
 
 
+class EarlierBatches(Protocol):
+    """What a run for chosen dates knows of the lake before them."""
+
+    def rows(self, landing: DataFrame) -> DataFrame:
+        """Landing rows that can belong to batches of the chosen dates."""
+
+    def chosen(self, verdicts: DataFrame) -> DataFrame:
+        """The batches that were fetched on the chosen dates."""
+
+    def last_written(self, passing: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The latest batch written before the chosen dates in each league and season of
+        `passing`, and its fingerprints."""
+
+    def seen_articles(self) -> DataFrame:
+        """``(news_slug, url_hash)`` of every article written before the chosen dates."""
+
+    def last_documents(self) -> DataFrame:
+        """The latest standings document of each league, season and group written before."""
+
+
 @dataclass
 class Prepared:
     """A feed's plan: batch verdicts, the written batches and the refined rows."""
@@ -36,6 +57,7 @@ class Prepared:
     raw: DataFrame  # landing rows of written batches, with year, month, day
     refined: DataFrame  # refined rows with year, month, day
     partition_cols: tuple[str, ...] = ("league_folder", "season_folder", "year", "month", "day")
+    fingerprints: DataFrame | None = None  # (batch_id, fp) of passing batches, where changes are detected
 
 
 def _with_date_parts(df: DataFrame, date_col: str = "batch_date") -> DataFrame:
@@ -69,38 +91,44 @@ def _accepted_rows(rows: DataFrame, written: DataFrame) -> DataFrame:
     return rows.drop("league_folder", "season_folder").join(meta, "crawl_id")
 
 
-def _change_detected(spark: SparkSession, rows: DataFrame, verdicts: DataFrame,
-                     fingerprint_cols: list[str]) -> DataFrame:
+def _fingerprints(rows: DataFrame, verdicts: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct row fingerprints of each passing batch."""
+    passing = verdicts.where("passed").select(F.col("batch_id").alias("crawl_id"))
+    return rows.join(passing, "crawl_id", "left_semi").select(
+        F.col("crawl_id").alias("batch_id"), V.row_fingerprint(*columns).alias("fp")).distinct()
+
+
+def _change_detected(verdicts: DataFrame, fingerprints: DataFrame,
+                     earlier: EarlierBatches | None = None) -> DataFrame:
     """Passing batches that differ from the latest written batch of their league and season."""
     passing = verdicts.where("passed")
-    fps = (
-        rows.join(passing.select(F.col("batch_id").alias("crawl_id")), "crawl_id", "left_semi")
-        .select(F.col("crawl_id").alias("batch_id"), V.row_fingerprint(*fingerprint_cols).alias("fp"))
-        .distinct()
-        .persist()
-    )
-    decided = changes.resolve_written(
-        passing, fps, ["league_folder", "season_folder"], ["batch_date", "fetched_at", "batch_id"]
-    )
+    group, order = ["league_folder", "season_folder"], ["batch_date", "fetched_at", "batch_id"]
+    batches, fps = passing.select(*group, *order), fingerprints
+    if earlier:
+        last, last_fps = earlier.last_written(passing)
+        batches, fps = batches.unionByName(last.select(*group, *order)), fps.unionByName(last_fps.select("batch_id", "fp"))
+    fps = fps.persist()
+    decided = changes.resolve_written(batches, fps, group, order)
     fps.unpersist()  # the decisions are checkpointed and no longer read the fingerprints
     return passing.join(decided.where("written").select("batch_id"), "batch_id", "left_semi")
 
 
-def _prepare_rows(spark, tables_dir, table, club_col, change_cols, required, clean) -> Prepared:
+def _prepare_rows(spark, tables_dir, table, club_col, change_cols, required, clean,
+                  earlier: EarlierBatches | None = None) -> Prepared:
     rows = TB.read_table(spark, tables_dir, table)
+    if earlier:
+        rows = earlier.rows(rows)
     exp = TB.expectations(spark, tables_dir)
     verdicts = quality.batch_verdicts(
-        rows, club_col, exp, required_columns=TB.SCRAPED_COLUMNS[table] if required else None
-    ).cache()
-    if change_cols:
-        written = _change_detected(spark, rows, verdicts, change_cols)
-    else:
-        written = verdicts.where("passed")
+        rows, club_col, exp, required_columns=TB.SCRAPED_COLUMNS[table] if required else None)
+    verdicts = (earlier.chosen(verdicts) if earlier else verdicts).cache()
+    fps = _fingerprints(rows, verdicts, change_cols) if change_cols else None
+    written = _change_detected(verdicts, fps, earlier) if change_cols else verdicts.where("passed")
     written = _batch_meta(written, exp).cache()
     accepted = _accepted_rows(rows, written)
     raw = _with_date_parts(accepted).drop("batch_date", "league_name", "season_label")
     refined = _with_date_parts(clean(accepted))
-    return Prepared(table, verdicts, written, raw, refined)
+    return Prepared(table, verdicts, written, raw, refined, fingerprints=fps)
 
 
 # --- finance feeds -------------------------------------------------------------
@@ -109,7 +137,7 @@ def _prepare_rows(spark, tables_dir, table, club_col, change_cols, required, cle
 def _clean_payrolls(a: DataFrame) -> DataFrame:
     m = V.money_or_zero_when_blank
     return a.select(
-        "league_folder", "season_folder", "batch_date",
+        "crawl_id", "league_folder", "season_folder", "batch_date",
         _fill_text(F.col("team")).alias("club_name"),
         F.col("league_name").alias("league"),
         F.coalesce(F.col("season"), F.col("season_label")).alias("season"),
@@ -126,7 +154,7 @@ def _clean_payrolls(a: DataFrame) -> DataFrame:
 def _clean_transfers(a: DataFrame) -> DataFrame:
     m = V.money_or_zero_when_blank
     return a.select(
-        "league_folder", "season_folder", "batch_date",
+        "crawl_id", "league_folder", "season_folder", "batch_date",
         F.col("team").alias("club_name"),
         F.col("league_name").alias("league"),
         F.coalesce(F.col("season"), F.col("season_label")).alias("season"),
@@ -140,7 +168,7 @@ def _clean_transfers(a: DataFrame) -> DataFrame:
 def _clean_salaries(a: DataFrame) -> DataFrame:
     m = V.money_or_zero
     return a.select(
-        "league_folder", "season_folder", "batch_date",
+        "crawl_id", "league_folder", "season_folder", "batch_date",
         _fill_blank(F.col("player_name")).alias("player_name"),
         _fill_blank(F.col("team")).alias("club_name"),
         F.col("league_name").alias("league"),
@@ -155,16 +183,16 @@ def _clean_salaries(a: DataFrame) -> DataFrame:
     )
 
 
-def prepare_payrolls(spark: SparkSession, tables_dir: str) -> Prepared:
-    return _prepare_rows(spark, tables_dir, "payroll_rows", "team", None, False, _clean_payrolls)
+def prepare_payrolls(spark: SparkSession, tables_dir: str, earlier: EarlierBatches | None = None) -> Prepared:
+    return _prepare_rows(spark, tables_dir, "payroll_rows", "team", None, False, _clean_payrolls, earlier)
 
 
-def prepare_transfers(spark: SparkSession, tables_dir: str) -> Prepared:
-    return _prepare_rows(spark, tables_dir, "transfer_rows", "team", None, False, _clean_transfers)
+def prepare_transfers(spark: SparkSession, tables_dir: str, earlier: EarlierBatches | None = None) -> Prepared:
+    return _prepare_rows(spark, tables_dir, "transfer_rows", "team", None, False, _clean_transfers, earlier)
 
 
-def prepare_salaries(spark: SparkSession, tables_dir: str) -> Prepared:
-    return _prepare_rows(spark, tables_dir, "salary_rows", "team", None, False, _clean_salaries)
+def prepare_salaries(spark: SparkSession, tables_dir: str, earlier: EarlierBatches | None = None) -> Prepared:
+    return _prepare_rows(spark, tables_dir, "salary_rows", "team", None, False, _clean_salaries, earlier)
 
 
 # --- statistics feeds ------------------------------------------------------------
@@ -181,7 +209,7 @@ def _double(c: Column) -> Column:
 def _clean_player_overall(a: DataFrame) -> DataFrame:
     a = cleaning.drop_header_rows(a, "player_name")
     return a.select(
-        "league_folder", "season_folder", "batch_date",
+        "crawl_id", "league_folder", "season_folder", "batch_date",
         _fill_text(F.col("team_name")).alias("club_name"),
         F.col("player_name"),
         _fill_text(V.nationality_code("nationality")).alias("nationality"),
@@ -200,7 +228,7 @@ def _clean_player_overall(a: DataFrame) -> DataFrame:
 def _clean_player_attacking(a: DataFrame) -> DataFrame:
     a = cleaning.drop_header_rows(a, "player_name")
     return a.select(
-        "league_folder", "season_folder", "batch_date",
+        "crawl_id", "league_folder", "season_folder", "batch_date",
         _fill_text(F.col("team_name")).alias("club_name"),
         F.col("player_name"),
         _fill_text(F.col("season")).alias("season"),
@@ -215,7 +243,7 @@ def _clean_player_attacking(a: DataFrame) -> DataFrame:
 def _clean_player_defending(a: DataFrame) -> DataFrame:
     a = cleaning.drop_header_rows(a, "player_name")
     return a.select(
-        "league_folder", "season_folder", "batch_date",
+        "crawl_id", "league_folder", "season_folder", "batch_date",
         _fill_text(F.col("team_name")).alias("club_name"),
         F.col("player_name"),
         _fill_text(F.col("season")).alias("season"),
@@ -232,34 +260,41 @@ def _player_change_cols(table: str, exclude: tuple[str, ...] = ()) -> list[str]:
     return [c for c in TB.SCRAPED_COLUMNS[table] if c not in exclude]
 
 
-def prepare_player_overall(spark: SparkSession, tables_dir: str) -> Prepared:
+def prepare_player_overall(spark: SparkSession, tables_dir: str, earlier: EarlierBatches | None = None) -> Prepared:
     cols = _player_change_cols("player_overall_rows", exclude=("age",))
-    return _prepare_rows(spark, tables_dir, "player_overall_rows", "team_name", cols, True, _clean_player_overall)
+    return _prepare_rows(spark, tables_dir, "player_overall_rows", "team_name", cols, True, _clean_player_overall, earlier)
 
 
-def prepare_player_attacking(spark: SparkSession, tables_dir: str) -> Prepared:
+def prepare_player_attacking(spark: SparkSession, tables_dir: str, earlier: EarlierBatches | None = None) -> Prepared:
     cols = _player_change_cols("player_attacking_rows")
-    return _prepare_rows(spark, tables_dir, "player_attacking_rows", "team_name", cols, True, _clean_player_attacking)
+    return _prepare_rows(spark, tables_dir, "player_attacking_rows", "team_name", cols, True, _clean_player_attacking, earlier)
 
 
-def prepare_player_defending(spark: SparkSession, tables_dir: str) -> Prepared:
+def prepare_player_defending(spark: SparkSession, tables_dir: str, earlier: EarlierBatches | None = None) -> Prepared:
     cols = _player_change_cols("player_defending_rows")
-    return _prepare_rows(spark, tables_dir, "player_defending_rows", "team_name", cols, True, _clean_player_defending)
+    return _prepare_rows(spark, tables_dir, "player_defending_rows", "team_name", cols, True, _clean_player_defending, earlier)
 
 
 # --- news ----------------------------------------------------------------------
 
 
-def prepare_news(spark: SparkSession, tables_dir: str) -> Prepared:
+def prepare_news(spark: SparkSession, tables_dir: str, earlier: EarlierBatches | None = None) -> Prepared:
     """Articles never seen before in their feed, typed."""
     raw_rows = TB.read_table(spark, tables_dir, "news_rows")
+    if earlier:
+        raw_rows = earlier.rows(raw_rows)
     batches = raw_rows.groupBy(F.col("crawl_id").alias("batch_id")).agg(
         F.min(F.struct("fetched_at", "news_slug")).alias("_first")
     ).select("batch_id", F.col("_first.fetched_at").alias("fetched_at"), F.col("_first.news_slug").alias("news_slug"),
              F.to_date(F.col("_first.fetched_at")).alias("batch_date"))
+    if earlier:
+        batches = earlier.chosen(batches)
     rows = raw_rows.drop("news_slug").join(
         batches.select(F.col("batch_id").alias("crawl_id"), "news_slug", "batch_date"), "crawl_id")
     fresh = changes.new_rows_only(rows, ["url"], ["news_slug"], "batch_date")
+    if earlier:
+        fresh = fresh.withColumn("url_hash", V.key_hash("url")).join(
+            earlier.seen_articles(), ["news_slug", "url_hash"], "left_anti").drop("url_hash")
     verdicts = batches.select(
         "batch_id", F.col("news_slug").alias("league_folder"), F.lit(None).cast("string").alias("season_folder"),
         "fetched_at", "batch_date", F.lit(None).cast("int").alias("expected"),
@@ -268,7 +303,7 @@ def prepare_news(spark: SparkSession, tables_dir: str) -> Prepared:
     written = verdicts.join(fresh.select(F.col("crawl_id").alias("batch_id")), "batch_id", "left_semi")
     raw = _with_date_parts(fresh).drop("batch_date")
     refined = _with_date_parts(fresh.select(
-        "news_slug", "batch_date",
+        "crawl_id", "news_slug", "batch_date",
         _fill_text(F.col("headline")).alias("headline"),
         V.published_midnight("published").alias("published"),
         "url",
@@ -293,22 +328,30 @@ def doc_group(standings: Column) -> Column:
     return F.get(totals, 0)["group"]
 
 
-def prepare_standings(spark: SparkSession, tables_dir: str) -> PreparedDocs:
+def prepare_standings(spark: SparkSession, tables_dir: str, earlier: EarlierBatches | None = None) -> PreparedDocs:
     """Standings documents that pass the club-count gate and changed since the
     latest written document of their league, season and group."""
     docs = TB.read_table(spark, tables_dir, "standings_docs")
+    if earlier:
+        docs = earlier.rows(docs)
     exp = quality.expectations_by_season_year(TB.expectations(spark, tables_dir))
-    verdicts = quality.document_verdicts(docs, exp).cache()
+    verdicts = quality.document_verdicts(docs, exp)
+    verdicts = (earlier.chosen(verdicts) if earlier else verdicts).cache()
     rows = F.array_sort(F.transform(quality.total_rows(F.col("standings")), lambda r: F.to_json(r)))
     table = F.sha2(F.to_json(F.struct(F.col("season.currentMatchday").alias("matchday"), rows.alias("rows"))), 256)
     passing = verdicts.where("passed").join(
         docs.select(F.col("doc_id").alias("batch_id"), doc_group(F.col("standings")).alias("group_name"), table.alias("table")),
         "batch_id",
     )
-    decided = changes.changed_documents(passing, ["league_folder", "season_year", "group_name"], "table")
+    group = ["league_folder", "season_year", "group_name"]
+    compared = passing.select(*group, "batch_date", "fetched_at", "batch_id", "table")
+    if earlier:
+        compared = compared.unionByName(earlier.last_documents().select(
+            *group, "batch_date", "fetched_at", F.col("doc_id").alias("batch_id"), "table"))
+    decided = changes.changed_documents(compared, group, "table")
     written = passing.join(decided, "batch_id", "left_semi").select(
         F.col("batch_id").alias("doc_id"), "league_folder", "season_year", "season_folder", "season_label",
-        "league_name", "group_name", "batch_date", "fetched_at",
+        "league_name", "group_name", "batch_date", "fetched_at", "table",
     ).cache()
     written_docs = docs.drop("league_folder", "fetched_at").join(written, "doc_id")
     return PreparedDocs(verdicts, written, written_docs)
@@ -325,12 +368,13 @@ def league_rows(prepared: PreparedDocs) -> DataFrame:
     )
     w = Window.partitionBy("league_name", "season").orderBy("batch_date", "fetched_at", "doc_id")
     first = d.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    return _with_date_parts(first).select("country", "league_name", "type", "season", "year", "month", "day")
+    return _with_date_parts(first).select("country", "league_name", "type", "season", "year", "month", "day", "doc_id")
 
 
-def season_bounds(docs: DataFrame) -> DataFrame:
+def season_bounds(docs: DataFrame, *also: str) -> DataFrame:
     """Label and readable bounds of each written document."""
     return docs.select(
+        *also,
         V.season_label("season.startDate", "season.endDate").alias("season"),
         V.iso_date("season.startDate").alias("start"),
         V.iso_date("season.endDate").alias("end"),
@@ -338,10 +382,9 @@ def season_bounds(docs: DataFrame) -> DataFrame:
     )
 
 
-def season_rows(prepared: PreparedDocs) -> DataFrame:
+def season_rows(bounds: DataFrame) -> DataFrame:
     """One row per season label: earliest start and latest end, at midnight."""
-    b = season_bounds(prepared.docs)
-    return b.groupBy("season").agg(
+    return bounds.groupBy("season").agg(
         V.midnight(F.min("start")).alias("start_date"), V.midnight(F.max("end")).alias("end_date")
     )
 
@@ -362,7 +405,20 @@ def _clean_team(a: DataFrame) -> DataFrame:
 STANDING_MEASURES = ["playedGames", "won", "draw", "lost", "goalsFor", "goalsAgainst", "goalDifference"]
 
 
-def prepare_team(spark: SparkSession, tables_dir: str, standings: PreparedDocs | None = None) -> Prepared:
+def _with_earlier_documents(spark: SparkSession, tables_dir: str, standings: PreparedDocs,
+                            earlier: EarlierBatches) -> PreparedDocs:
+    """The chosen dates' documents and, for each group, the latest one before them."""
+    last = earlier.last_documents().cache()
+    since = last.agg(F.min("fetched_at")).first()[0]
+    content = TB.read_table(spark, tables_dir, "standings_docs").where(F.col("fetched_at") >= F.lit(since)).join(
+        last.select("doc_id"), "doc_id", "left_semi").select("doc_id", "standings")
+    columns = ["doc_id", "league_folder", "season_folder", "group_name", "batch_date", "fetched_at"]
+    return PreparedDocs(standings.verdicts, standings.written.select(*columns).unionByName(last.select(*columns)),
+                        standings.docs.select("doc_id", "standings").unionByName(content))
+
+
+def prepare_team(spark: SparkSession, tables_dir: str, standings: PreparedDocs | None = None,
+                 earlier: EarlierBatches | None = None) -> Prepared:
     """The statistics site's league table reconciled with the standings feed.
 
     Each written team batch is fully outer joined, on club name, with the TOTAL
@@ -371,27 +427,32 @@ def prepare_team(spark: SparkSession, tables_dir: str, standings: PreparedDocs |
     The as-of lookup is a union of batch and document events ordered by date
     with ``last(..., ignorenulls)``, so no batch is paired with every document.
     """
-    standings = standings or prepare_standings(spark, tables_dir)
+    standings = standings or prepare_standings(spark, tables_dir, earlier)
     rows = TB.read_table(spark, tables_dir, "team_rows")
+    if earlier:
+        standings, rows = _with_earlier_documents(spark, tables_dir, standings, earlier), earlier.rows(rows)
     exp = TB.expectations(spark, tables_dir)
-    verdicts = quality.batch_verdicts(rows, "team_name", exp).cache()
-    written = _batch_meta(_change_detected(spark, rows, verdicts, ["team_name", "rank", "point"]), exp).cache()
+    verdicts = quality.batch_verdicts(rows, "team_name", exp)
+    verdicts = (earlier.chosen(verdicts) if earlier else verdicts).cache()
+    fps = _fingerprints(rows, verdicts, ["team_name", "rank", "point"])
+    written = _batch_meta(_change_detected(verdicts, fps, earlier), exp).cache()
     accepted = _accepted_rows(rows, written)
     team = _clean_team(accepted)
 
-    docs = standings.written.select("doc_id", "league_folder", "season_folder", "group_name", "batch_date")
+    docs = standings.written.select("doc_id", "league_folder", "season_folder", "group_name", "batch_date", "fetched_at")
     groups = docs.select("league_folder", "season_folder", "group_name").distinct()
     batch_events = written.select(
         F.col("batch_id").alias("crawl_id"), "league_folder", "season_folder", "batch_date"
     ).join(groups, ["league_folder", "season_folder"]).select(
         "league_folder", "season_folder", "group_name", "batch_date",
-        F.lit(1).alias("kind"), "crawl_id", F.lit(None).cast("long").alias("doc_id"),
+        F.lit(None).cast(docs.schema["fetched_at"].dataType).alias("fetched_at"), F.lit(1).alias("kind"), "crawl_id",
+        F.lit(None).cast("long").alias("doc_id"),
     )
     doc_events = docs.select(
-        "league_folder", "season_folder", "group_name", "batch_date",
+        "league_folder", "season_folder", "group_name", "batch_date", "fetched_at",
         F.lit(0).alias("kind"), F.lit(None).cast("long").alias("crawl_id"), "doc_id",
     )
-    w = Window.partitionBy("league_folder", "season_folder", "group_name").orderBy("batch_date", "kind", "doc_id") \
+    w = Window.partitionBy("league_folder", "season_folder", "group_name").orderBy("batch_date", "kind", "fetched_at", "doc_id") \
         .rowsBetween(Window.unboundedPreceding, 0)
     asof = batch_events.unionByName(doc_events).withColumn(
         "latest_doc", F.last("doc_id", ignorenulls=True).over(w)
@@ -417,14 +478,14 @@ def prepare_team(spark: SparkSession, tables_dir: str, standings: PreparedDocs |
         standing_side, ["crawl_id", "club_name"], "full"
     ).join(ctx, "crawl_id")
     refined = _with_date_parts(joined.select(
-        "league_folder", "season_folder", "batch_date",
+        "crawl_id", "league_folder", "season_folder", "batch_date",
         "club_name",
         F.col("league_name").alias("league"),
         F.col("season_label").alias("season"),
         "manager", "point", "position", *STANDING_MEASURES,
     ))
     raw = _with_date_parts(accepted).drop("batch_date", "league_name", "season_label")
-    return Prepared("team_rows", verdicts, written, raw, refined)
+    return Prepared("team_rows", verdicts, written, raw, refined, fingerprints=fps)
 
 
 # --- writing -------------------------------------------------------------------------
@@ -475,12 +536,10 @@ def run(p: Prepared, lake: str) -> DataFrame:
     return Z.read_parquet_or_empty(p.refined.sparkSession, path, refined_frame(p).schema)
 
 
-def run_league(prepared: PreparedDocs, lake: str) -> DataFrame:
-    """Write accepted documents to raw and trusted zones, and each league and season
-    to the refined zone only when it has no partition there yet."""
-    spark = prepared.docs.sparkSession
+def write_documents(prepared: PreparedDocs, lake: str) -> None:
+    """Write accepted documents to the raw and trusted zones, and the verdicts."""
     raw = _with_date_parts(prepared.docs).drop("season_label", "league_name", "batch_date", "group_name",
-                                               "season_year", "season_folder")
+                                               "season_year", "season_folder", "table")
     raw_write = lambda: Z.write_zone_json(raw, f"{lake}/raw/standings_docs", ["league_folder", *Z.DATE_PARTS])
     trusted = _with_date_parts(prepared.docs.select(
         "doc_id", "league_folder", "group_name", "season_year", "batch_date",
@@ -494,8 +553,15 @@ def run_league(prepared: PreparedDocs, lake: str) -> DataFrame:
                                   ["league_folder", *Z.DATE_PARTS]),
         lambda: write_verdicts(prepared.verdicts, f"{lake}/verdicts/standings_docs"),
     )
+
+
+def run_league(prepared: PreparedDocs, lake: str) -> DataFrame:
+    """Write accepted documents to raw and trusted zones, and each league and season
+    to the refined zone only when it has no partition there yet."""
+    spark = prepared.docs.sparkSession
+    write_documents(prepared, lake)
     path = f"{lake}/refined/league"
-    rows = league_rows(prepared)
+    rows = league_rows(prepared).drop("doc_id")
     present = Z.read_parquet_or_empty(spark, path, rows.schema)
     new = rows.join(present.select("league_name", "season"), ["league_name", "season"], "left_anti")
     Z.append_parquet(new, path, Z.DATE_PARTS)
@@ -505,7 +571,7 @@ def run_league(prepared: PreparedDocs, lake: str) -> DataFrame:
 def dated_season_rows(prepared: PreparedDocs) -> DataFrame:
     """The season rows under the date of the run: the latest written document's date."""
     run_date = prepared.written.agg(F.max("batch_date")).first()[0]
-    return season_rows(prepared).withColumns(V.date_parts(F.lit(run_date).cast("date")))
+    return season_rows(season_bounds(prepared.docs)).withColumns(V.date_parts(F.lit(run_date).cast("date")))
 
 
 def run_season(prepared: PreparedDocs, lake: str) -> DataFrame:

@@ -141,14 +141,15 @@ def _history_schema(spark: SparkSession, rows: DataFrame, spec: H.Scd2Spec) -> T
 def append_unseen(spark: SparkSession, path: str, new_rows: DataFrame, keys: list[str], order_col: str,
                   id_col: str | None, columns: list[str], schema: T.StructType) -> DataFrame:
     """Append rows whose key the stored table lacks; new ids continue after the
-    largest stored id, ordered by ``order_col``.  Returns the stored table."""
+    largest stored id, ordered by ``order_col``, which is stored as ``load_date``.
+    Returns the stored table."""
     present = Z.read_parquet_or_empty(spark, path, schema)
     unseen = new_rows.join(present.select(*keys), keys, "left_anti")
     if id_col:
         max_id = present.agg(F.max(id_col)).first()[0] or 0
         unseen = H.assign_dense_ids(unseen, order_col, keys, id_col, offset=max_id)
     if not unseen.isEmpty():
-        Z.append_parquet(unseen.select(*columns), path)
+        Z.append_parquet(unseen.select(*columns, F.col(order_col).alias("load_date")), path)
     return Z.read_parquet_or_empty(spark, path, schema).select(*columns)
 
 
