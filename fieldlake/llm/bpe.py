@@ -31,6 +31,8 @@ from fieldlake.llm import common
 NEVER = np.int64(1) << 40
 #: Words of more characters are merged one by one, in time that hardly grows faster than their length.
 LONG = 100
+#: Characters of text that are cut into pieces at a time.
+STRETCH = 1 << 20
 #: Stands for the end of a word within a vocabulary entry; one character, so that entries can be cut from words.
 END = "\0"
 
@@ -198,7 +200,7 @@ class Codec:
 
     _TAIL = re.compile(r"([a-zà-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
 
-    def __init__(self, tokenizer_file: str, most: int = 1_000_000):
+    def __init__(self, tokenizer_file: str, most: int = 700_000):
         from tokenizers import Tokenizer
 
         with open(tokenizer_file, encoding="utf-8") as source:
@@ -216,13 +218,13 @@ class Codec:
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
         self.lowers = self.normalizer.normalize_str("A b") == "a b"
         self.pieces: dict[str, bytes] = {"": b""}
-        self.words: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
         self.most = most
 
     def _parts(self, piece: str) -> Iterator[int | str]:
         """Words of a piece as the vocabulary spells them, and ids of added tokens."""
         if piece.isascii() and piece.isalpha():
-            yield piece.lower() if self.lowers else piece
+            yield piece.lower() if self.lowers and not piece.islower() else piece
             return
         tail = self._TAIL.fullmatch(piece)
         if tail:  # letters and punctuation are never one word
@@ -238,12 +240,10 @@ class Codec:
     def _learn(self, pieces: Iterable[str]) -> None:
         parts = {piece: list(self._parts(piece)) for piece in pieces}
         words = list({w for found in parts.values() for w in found if isinstance(w, str)}.difference(self.words))
-        self.words.update(zip(words, self.table.encode(words), strict=True))
+        self.words.update((w, array("i", ids).tobytes()) for w, ids in zip(words, self.table.encode(words), strict=True))
         for piece, found in parts.items():
-            tokens: list[int] = []
-            for w in found:
-                tokens += [w] if isinstance(w, int) else self.words[w]
-            self.pieces[piece] = array("i", tokens).tobytes()
+            ids = [array("i", [w]).tobytes() if isinstance(w, int) else self.words[w] for w in found]
+            self.pieces[piece] = ids[0] if len(ids) == 1 else b"".join(ids)
 
     def _lowered(self, text: str) -> str:
         """The text in lower case where the normaliser would make it so, to meet fewer spellings."""
@@ -252,20 +252,30 @@ class Codec:
         lowered = text.lower()  # which must not turn ordinary text into an added token
         return text if self.marks and self.marks.search(lowered) else lowered
 
+    def _stretches(self, texts: list[str]) -> Iterator[tuple[int, str]]:
+        """Numbered texts, long ones cut at spaces into about `STRETCH` characters."""
+        for i, text in enumerate(texts):
+            text, at = self._lowered(text), 0
+            while at >= 0:
+                end = text.find(" ", at + STRETCH)
+                yield i, text[at:] if end < 0 else text[at:end]
+                at = end
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text; about a million characters are cut into pieces at a time."""
-        found, at = [], 0
-        while at < len(texts):
-            cut, size = [], 0
-            while at < len(texts) and (not cut or size + len(texts[at]) < 1 << 20):
-                cut.append(self._lowered(texts[at]).replace("\n", " ").split(" "))
-                size += len(texts[at])
-                at += 1
-            if len(self.pieces) > self.most:
-                self.pieces, self.words = {"": b""}, {}
-            self._learn(set().union(*cut).difference(self.pieces))
-            found += [np.frombuffer(b"".join(map(self.pieces.__getitem__, pieces)), "<i4") for pieces in cut]
-        return found
+        """Ids of each text."""
+        found: list[list[bytes]] = [[] for _ in texts]
+        held, size = [], 0
+        for i, stretch in itertools.chain(self._stretches(texts), [(-1, "")]):
+            if held and (i < 0 or size + len(stretch) > STRETCH):
+                if len(self.pieces) > self.most:
+                    self.pieces, self.words = {"": b""}, {}
+                self._learn(set().union(*(pieces for _, pieces in held)).difference(self.pieces))
+                for j, pieces in held:
+                    found[j].append(b"".join(map(self.pieces.__getitem__, pieces)))
+                held, size = [], 0
+            held.append((i, stretch.replace("\n", " ").split(" ")))
+            size += len(stretch)
+        return [np.frombuffer(b"".join(parts), "<i4") for parts in found]
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens' spellings joined by spaces, as for any tokenizer file without a decoder."""
@@ -282,25 +292,30 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _encoded(batches: Iterable[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
+    """doc_id and tokens of batches of doc_id and text."""
+    for batch in batches:
+        found = codec(tokenizer_file).encode(batch.column(1).to_pylist())
+        ends = np.cumsum([0, *map(len, found)])
+        if ends[-1] < 1 << 31:
+            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, "<i4")])))
+            yield pa.RecordBatch.from_arrays([batch.column(0), tokens], names=["doc_id", "tokens"])
+        else:  # too many for one list column: a row at a time
+            for i, ids in enumerate(found):
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), pa.array([ids])], names=["doc_id", "tokens"])
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+
+
 def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """doc_id and tokens of every text.
 
     Null and empty texts have no tokens.  Every row gives one row, repeated ids too.
     """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-
-    def run(batches):
-        for batch in batches:
-            found = codec(tokenizer_file).encode(batch.column(1).to_pylist())
-            ends = np.cumsum([0, *map(len, found)])
-            if ends[-1] < 1 << 31:
-                tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, "<i4")])))
-                yield pa.RecordBatch.from_arrays([batch.column(0), tokens], names=["doc_id", "tokens"])
-            else:  # too many for one list column: a row at a time
-                for i, ids in enumerate(found):
-                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, 1), pa.array([ids])], names=["doc_id", "tokens"])
-
-    return rows.mapInArrow(run, f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, tokens array<int>")
+    return _texts(documents).mapInArrow(lambda batches: _encoded(batches, tokenizer_file),
+                                        f"doc_id {documents.schema['doc_id'].dataType.simpleString()}, tokens array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -319,15 +334,22 @@ def encoded_and_decoded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and hash of every document's ids, and the hash of what they decode to."""
     tokenizer_file = default_tokenizer()
 
-    def digests(batches):
-        for batch in batches:
+    def digest(ids: np.ndarray, spell) -> str:
+        found = hashlib.sha256()
+        for at in range(0, len(ids), STRETCH // 8):
+            found.update(((" " if at else "") + spell(ids[at:at + STRETCH // 8])).encode())
+        return found.hexdigest()
+
+    def run(batches):
+        numbers = list(map(str, range(len(codec(tokenizer_file).names))))
+        for batch in _encoded(batches, tokenizer_file):
             tokens, ends = common.ragged(batch.column(1))
             lists = [tokens[a:b] for a, b in itertools.pairwise(ends.tolist())]
-            numbers = [hashlib.sha256(" ".join(map(str, ids.tolist())).encode()).hexdigest() for ids in lists]
-            texts = [hashlib.sha256(codec(tokenizer_file).decode(ids).encode()).hexdigest() for ids in lists]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.diff(ends), pa.int64()), pa.array(numbers), pa.array(texts)],
+                [batch.column(0), pa.array(np.diff(ends), pa.int64()),
+                 pa.array([digest(ids, lambda x: " ".join(map(numbers.__getitem__, x.tolist()))) for ids in lists]),
+                 pa.array([digest(ids, codec(tokenizer_file).decode) for ids in lists])],
                 names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    encoded = encode(common.table(spark, tables_dir, "documents"), tokenizer_file)
-    return encoded.mapInArrow(digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return _texts(common.table(spark, tables_dir, "documents")).mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

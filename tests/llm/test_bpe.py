@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 from fieldlake.llm import bpe
 
 TEXTS = ["Hello  world\n\nit's 2024!", None, "", "é ́a İ <|endoftext|>x <|startoftext|>", "ΟΔΟΣ Σ they'll'd 'S",
-         "tab\tand\x1c\x85　space", "aaaa" * 3000 + " " + "abab" * 50, "日本語 🙂👩‍👩‍👧 ½²", "</w> a</w> \x00b <|ENDOFTEXT|>", "word, (word) " * 20_000]
+         "tab\tand\x1c\x85　space", "aaaa" * 3000 + " " + "abab" * 50, "日本語 🙂👩‍👩‍👧 ½²", "</w> a</w> \x00b <|ENDOFTEXT|>", "word, (word) " * 200_000]
 
 
 @pytest.fixture(scope="module")
