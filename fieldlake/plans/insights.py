@@ -135,3 +135,64 @@ def expiring_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     salaries = Z.latest_partition(L.refined_frame(L.prepare_salaries(spark, tables_dir)), ["league"]).distinct()
     players = WH.history(spark, tables_dir, "player_info").where("is_current")
     return expiring(_canonical(spark, tables_dir, WH.dated(salaries)), players)
+
+
+def season_comparison(current: DataFrame) -> DataFrame:
+    """Each club's record beside its previous season's in the same league.
+
+    Both seasons must have rows in the league; seasons not written like ``2023-2024`` are
+    left out, and clubs without a league count as one league."""
+    record = ["position", "point"]
+    rows = current.where(F.col("season").rlike(r"^[0-9]{4}-[0-9]{4}$")).select("league", "season", "club_name", *record)
+    years = F.transform(F.split("season", "-"), lambda y: F.lpad((y.cast("int") + 1).cast("string"), 4, "0"))
+    # Every season is listed twice: as itself, and as the one before the next.
+    listed = rows.withColumn("now", F.lit(True)).unionAll(
+        rows.withColumn("season", F.array_join(years, "-")).withColumn("now", F.lit(False)))
+    value = lambda c, now: F.max(F.when(F.col("now") == now, F.col(c)))
+    clubs = listed.groupBy("league", "season", "club_name").agg(
+        F.max("now").alias("later"), F.max(~F.col("now")).alias("earlier"), *[value(c, True).alias(c) for c in record],
+        *[value(c, False).alias(f"previous_{c}") for c in record])
+    league = Window.partitionBy("league", "season")
+    both = clubs.withColumn("_both", F.max("later").over(league) & F.max("earlier").over(league)).where("_both")
+    status = F.when(~F.col("earlier"), "new").when(~F.col("later"), "left").otherwise("stayed")
+    return both.select("league", "season", "club_name", status.alias("status"), "position", "previous_position", "point",
+                       "previous_point", (F.col("point") - F.col("previous_point")).alias("point_change"))
+
+
+def club_season_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who rose, fell, joined or left against the previous season, for every league."""
+    return season_comparison(WH.history(spark, tables_dir, "club_info").where("is_current"))
+
+
+RESULTS = {"playedGames": "matches", "won": "won", "draw": "draw", "lost": "lost", "goalsFor": "goals_for",
+           "goalsAgainst": "goals_against"}
+
+
+def results(documents: DataFrame) -> DataFrame:
+    """What changed in each club's home and away table rows from one standings document to the next.
+
+    A missing value counts as the last known one, or 0.  A document that lists a club twice
+    with different values is passed over for that club.  Corrections can make a change
+    negative; a club's changes add up to its latest values."""
+    series = ["league_folder", "season", "venue", "club_id"]
+    tables = documents.select("doc_id", "fetched_at", "league_folder", F.col("filters.season").alias("season"), F.explode("standings").alias("s"))
+    rows = tables.where(F.col("s.type").isin("HOME", "AWAY")).select(
+        "doc_id", "fetched_at", "league_folder", "season", F.col("s.type").alias("venue"), F.explode("s.table").alias("r"),
+    ).where(F.col("r.team.id").isNotNull())
+    values = F.struct(*[F.col(f"r.{c}").alias(n) for c, n in RESULTS.items()])
+    listed = rows.select("doc_id", "fetched_at", *series[:3], F.col("r.team.id").alias("club_id"), F.col("r.team.name").alias("club_name"),
+                         values.alias("v")).groupBy("doc_id", "fetched_at", *series).agg(
+        F.min("club_name").alias("club_name"), F.min("v").alias("v"), F.max("v").alias("_other"))
+    listed = listed.where(F.col("v").eqNullSafe(F.col("_other")))
+    order = Window.partitionBy(*series).orderBy("fetched_at", "doc_id")
+    known = listed.select("*", F.lag("fetched_at").over(order).alias("before"), *[
+        F.coalesce(F.last(f"v.{n}", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)).alias(f"_{n}")
+        for n in RESULTS.values()])
+    changes = known.select("doc_id", *series, "club_name", F.to_date("before").alias("previous_date"), F.to_date("fetched_at").alias("fetch_date"),
+                           *[(F.col(f"_{n}") - F.coalesce(F.lag(f"_{n}").over(order), F.lit(0))).alias(n) for n in RESULTS.values()])
+    return changes.where(F.exists(F.array(*RESULTS.values()), lambda x: x != 0))
+
+
+def club_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Home and away results of every club, read from the changes between standings documents."""
+    return results(TB.read_table(spark, tables_dir, "standings_docs"))

@@ -69,3 +69,32 @@ def test_contracts_that_end_within_a_year(spark):
                                                                   "minutes int, goal int, assist int")
     found = sorted((r.player_name, r.days_left, r.goal) for r in I.expiring(contracts, players).collect())
     assert found == [("on", 0, 1), ("year", 365, None)]
+
+
+def test_clubs_beside_their_previous_season(spark):
+    rows = [("L", "2022-2023", "A", 1, 80), ("L", "2022-2023", "B", 2, 70), ("L", "2023-2024", "A", 3, 60), ("L", "2023-2024", "C", 1, None),
+            ("L", "2025-2026", "A", 1, 5),  # after a gap
+            ("M", "2023-2024", "B", 1, 9), ("L", "0", "A", 1, 1),
+            (None, "1999-2000", "N", 4, 1), (None, "2000-2001", "N", 2, 3)]
+    found = I.season_comparison(spark.createDataFrame(rows, "league string, season string, club_name string, position int, point int"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        ("L", "2023-2024", "A", "stayed", 3, 1, 60, 80, -20), ("L", "2023-2024", "B", "left", None, 2, None, 70, None),
+        ("L", "2023-2024", "C", "new", 1, None, None, None, None), (None, "2000-2001", "N", "stayed", 2, 4, 3, 1, 2)], key=str)
+
+
+def test_results_from_changes_between_documents(spark):
+    def table(kind, *rows):
+        return (kind, [((club, f"club {club}") if club else None, *values) for club, *values in rows])
+
+    documents = spark.createDataFrame([
+        (1, dt.datetime(2024, 1, 1), "L", ("2023",), [table("HOME", (7, 1, 1, 0, 0, 2, 0), (None, 9, 9, 9, 9, 9, 9)), table("TOTAL", (7, 5, 5, 5, 5, 5, 5))]),
+        (2, dt.datetime(2024, 1, 2), "L", ("2023",), [table("HOME", (7, 1, 1, 0, 0, 2, 0), (7, 1, 1, 0, 0, 2, 0)), table("AWAY", (7, 0, 0, 0, 0, 0, 0))]),
+        (3, dt.datetime(2024, 1, 3), "L", ("2023",), [table("HOME", (7, 2, 1, 0, 1, 2, 3), (7, 3, 1, 0, 1, 2, 3))]),  # contradicts itself
+        (4, dt.datetime(2024, 1, 4), "L", ("2023",), [table("HOME", (7, 2, None, 1, 0, 1, 1)), table("AWAY", (7, 1, 0, 0, 1, 0, 4))]),
+        (5, dt.datetime(2024, 1, 5), "L", ("2023",), None),
+    ], "doc_id long, fetched_at timestamp, league_folder string, filters struct<season string>, standings array<struct<type string, "
+       "table array<struct<team struct<id long, name string>, playedGames long, won long, draw long, lost long, goalsFor long, goalsAgainst long>>>>")
+    found = sorted((r.doc_id, r.venue, r.club_name, r.previous_date, r.matches, r.won, r.draw, r.lost, r.goals_for, r.goals_against)
+                   for r in I.results(documents).collect())
+    assert found == [(1, "HOME", "club 7", None, 1, 1, 0, 0, 2, 0), (4, "AWAY", "club 7", day(1, 2), 1, 0, 0, 1, 0, 4),
+                     (4, "HOME", "club 7", day(1, 2), 1, 0, 1, 0, -1, 1)]
