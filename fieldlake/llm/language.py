@@ -91,9 +91,9 @@ class LanguageModel:
 
 
 def train(documents: DataFrame, per_language: int = 800) -> LanguageModel:
-    """Fit on about `per_language` texts of each language in columns text and lang."""
+    """Fit on about `per_language` texts of each language in columns text and lang; copies count once."""
     sample = common.labelled_sample(documents.where(F.col("text").isNotNull()), "lang", per_language)
-    rows = sorted((r.lang, r.text) for r in sample.collect() if any(map(str.isalpha, r.text)))
+    rows = sorted((r.lang, r.text) for r in sample.select("lang", "text").distinct().collect() if any(map(str.isalpha, r.text)))
     return LanguageModel([r[1] for r in rows], [r[0] for r in rows])
 
 

@@ -32,3 +32,11 @@ def test_texts_without_letters_or_model(spark):
     untrained = language.train(documents.limit(0))
     assert {r.lang_pred for r in language.identify(documents, untrained).collect()} == {"und"}
     assert language.identify(documents.limit(0), model).count() == 0
+
+
+def test_copies_of_a_drawn_text_are_collected_once(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "LanguageModel", lambda texts, langs: seen.extend(zip(texts, langs, strict=True)))
+    rows = [("the same", "en")] * 500 + [("le texte", "fr"), ("ein Text", "de"), ("the same", "de")]
+    language.train(spark.createDataFrame(rows, "text string, lang string"))
+    assert sorted(seen) == sorted(set(rows))
