@@ -21,7 +21,7 @@ Only batch metadata is iterated; row data is touched by distributed joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -126,22 +126,35 @@ def changed_documents(documents: DataFrame, group_cols: list[str], content: str)
     """``batch_id`` of the documents whose content differs from that of the latest
     written document of an earlier date in their group.
 
-    One fold over each group's documents in date order, holding a hash per document.
+    A day leaves one of two contents behind: its last one or, when the day began with
+    that very content, the last one that differs from it.  Which of the two follows
+    from the day before: the choice stays fixed, is passed on or is turned round, so it
+    is read off the latest fixed day and the number of turns since.  Documents are
+    reduced to their days first, and only days are put in order within a group.
     """
-    entry = F.struct("batch_date", "fetched_at", "batch_id", F.col(content).alias("content"))
-    ordered = documents.groupBy(*group_cols).agg(F.array_sort(F.collect_list(entry)).alias("docs"))
-    start = F.struct(F.lit(None).cast("date").alias("day"), F.lit(None).cast("string").alias("base"),
-                     F.lit(None).cast("string").alias("last"), F.array().cast("array<bigint>").alias("written"))
-
-    def step(state: Column, doc: Column) -> Column:
-        base = F.when(state["day"] == doc["batch_date"], state["base"]).otherwise(state["last"])
-        new = ~base.eqNullSafe(doc["content"])
-        return F.struct(
-            doc["batch_date"].alias("day"), base.alias("base"),
-            F.when(new, doc["content"]).otherwise(state["last"]).alias("last"),
-            F.when(new, F.array_append(state["written"], doc["batch_id"])).otherwise(state["written"]).alias("written"))
-
-    return ordered.select(F.explode(F.aggregate("docs", start, step, lambda s: s["written"])).alias("batch_id"))
+    day = [*group_cols, "batch_date"]
+    contents = documents.groupBy(*day, F.col(content).alias("_content")).agg(
+        F.max(F.struct("fetched_at", "batch_id")).alias("_at"))
+    latest_first = Window.partitionBy(*day).orderBy(F.desc("_at"), F.desc("_content"))
+    days = contents.select(
+        *day, F.col("_content").alias("_last"), F.lead("_content").over(latest_first).alias("_other"),
+        F.lead(F.lit(True), 1, False).over(latest_first).alias("_two"), F.row_number().over(latest_first).alias("_rank"),
+    ).where("_rank = 1")
+
+    in_order = Window.partitionBy(*group_cols).orderBy("batch_date")
+    # Is the other content left behind, if the day before left its last one, or its other one?
+    after_last = F.col("_two") & F.lag("_last").over(in_order).eqNullSafe(F.col("_last"))
+    after_other = F.when(F.lag("_two", 1, False).over(in_order),
+                         F.col("_two") & F.lag("_other").over(in_order).eqNullSafe(F.col("_last"))).otherwise(after_last)
+    days = days.withColumns({"_after_last": after_last, "_after_other": after_other})
+    days = days.withColumn("_turns", F.sum((F.col("_after_last") & ~F.col("_after_other")).cast("int")).over(in_order))
+    fixed = F.last(F.when(F.col("_after_last") == F.col("_after_other"), F.struct("_after_last", "_turns")), True).over(in_order)
+    days = days.withColumn("_fixed", fixed)
+    odd = (F.col("_turns") - F.col("_fixed._turns")) % 2 == 1
+    days = days.withColumn("_left", F.when(F.col("_fixed._after_last") != odd, F.col("_other")).otherwise(F.col("_last")))
+    before = days.select(*[F.col(c).alias(f"_{c}") for c in day], F.lag("_left").over(in_order).alias("_before"))
+    same_day = [documents[c].eqNullSafe(before[f"_{c}"]) for c in day]
+    return documents.join(before, same_day).where(~F.col(content).eqNullSafe(F.col("_before"))).select("batch_id")
 
 
 def new_rows_only(rows: DataFrame, key_cols: list[str], scope_cols: list[str], date_col: str) -> DataFrame:

@@ -280,7 +280,7 @@ def stage(spark: SparkSession, lake: str) -> dict[str, DataFrame | None]:
     staged = {}
     for table in STAGING:
         df = refined(spark, lake, table)
-        staged[table] = df if df is None else Z.latest_partition(df)
+        staged[table] = df if df is None else Z.newest_day(df)
         if df is not None:
             staged[table].createOrReplaceTempView(f"staging_{table}")
     return staged

@@ -10,6 +10,9 @@ sorting folder names.
 
 from __future__ import annotations
 
+import contextlib
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -97,6 +100,21 @@ def latest_dates(df: DataFrame, group_cols: list[str] | None = None) -> DataFram
     return dated.where(F.col("load_date").isNotNull()).groupBy(*group_cols).agg(F.max("load_date").alias("latest_date"))
 
 
+def newest_day(df: DataFrame) -> DataFrame:
+    """Rows of a dated dataset's latest well-formed partition, named by constants so
+    that only its files are read.  The date comes from the file list that Spark already
+    holds, not from the rows; without any dated file the result is empty."""
+    days = set()
+    for file in df.inputFiles():
+        parts = dict(p.split("=", 1) for p in file.split("/") if "=" in p)
+        with contextlib.suppress(KeyError, ValueError):
+            days.add(datetime.date(*(int(parts[p]) for p in DATE_PARTS)))
+    if not days:
+        return df.where(F.lit(False))
+    newest = max(days)
+    return df.where((F.col("year") == newest.year) & (F.col("month") == newest.month) & (F.col("day") == newest.day))
+
+
 def latest_partition(df: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
     """Rows of the latest load date of each group (a semi-join on the latest dates)."""
     group_cols = group_cols or []

@@ -1,6 +1,7 @@
 """Change detection against the latest written batch, and first sightings."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -67,3 +68,24 @@ def test_documents_change_against_the_latest_written_one_of_an_earlier_date(spar
                                  "batch_id long, league string, batch_date date, fetched_at int, table string")
     got = sorted(r.batch_id for r in changes.changed_documents(docs, ["league"], "table").collect())
     assert got == [0, 1, 4]
+
+
+def test_changed_documents_equal_a_fold_on_random_chains(spark):
+    rng = random.Random(4)
+    rows = []
+    for group in [None, *range(60)]:
+        for day in sorted(rng.choices(range(1, 25), k=rng.choice([1, 5, 30]))):
+            rows.append((len(rows), group, dt.date(2024, 1, day), rng.randrange(3), rng.choice(["a", "b", "c", None][:rng.choice([2, 4])])))
+    expected = []
+    for group in [None, *range(60)]:
+        last = base = today = None
+        for batch, _, day, _, content in sorted((r for r in rows if r[1] == group), key=lambda r: (r[2], r[3], r[0])):
+            if day != today:
+                today, base = day, last
+            if content != base:
+                expected.append(batch)
+                last = content
+    docs = spark.createDataFrame(rows, "batch_id long, league int, batch_date date, fetched_at int, table string")
+    decided = changes.changed_documents(docs, ["league"], "table")
+    assert sorted(r.batch_id for r in decided.collect()) == sorted(expected)
+    assert "collect_list" not in decided._jdf.queryExecution().toString()

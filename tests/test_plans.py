@@ -39,3 +39,14 @@ def test_latest_day_prunes_partitions(spark):
     assert day.count() == 2
     latest = Z.latest_dates(spark.read.parquet(path)).first()["latest_date"]
     assert latest == dt.date(2024, 10, 1)
+
+
+def test_newest_day_reads_one_partition(spark, tmp_path):
+    rows = [("2023", "12", "30", 1), ("2024", "1", "9", 2), ("2024", "1", "10", 3), ("2024", "13", "1", 4)]
+    spark.createDataFrame(rows, "year string, month string, day string, n int").write.partitionBy("year", "month", "day").parquet(f"{tmp_path}/t")
+    newest = Z.newest_day(spark.read.parquet(f"{tmp_path}/t"))
+    assert [r.n for r in newest.collect()] == [3]
+    text = plan(newest)
+    assert "Join" not in text and " = 2024)" in text.split("PartitionFilters")[1]
+    undated = spark.createDataFrame([(2024, 1, 1)], "year int, month int, day int")
+    assert Z.newest_day(undated).count() == 0
