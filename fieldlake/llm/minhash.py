@@ -2,10 +2,10 @@
 
 A text's set of word shingles has a signature of `COORDINATES` minima, of which two
 texts share each with a chance equal to their similarity.  Texts with equal sets become
-one entry.  An entry is posted under its first coordinates, as many as two entries with
-`MATCHES` equal ones must share one of.  Within a posting list the equal coordinates of
-two signatures are counted, and a pair that met under earlier coordinates is skipped.
-Pairs above the match threshold are then compared on their full sets.
+one entry.  An entry is posted under its rarest coordinate-value pairs, as many as two
+entries with `MATCHES` equal ones must share one of.  Within a posting list the equal
+coordinates of two signatures are counted, and a pair that met in earlier lists is
+skipped.  Pairs above the match threshold are then compared on their full sets.
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ from fieldlake.session import work_dir
 
 #: A pair as similar as 0.8 has fewer than 15 of 32 equal coordinates once in 150,000 times.
 COORDINATES, MATCHES = 32, 15
-BLOCK = 256
+#: Rows of a posting list that are compared at once, and coordinate-value pairs whose counts are known to all tasks.
+BLOCK, FREQUENT = 1024, 1 << 16
+#: A posted row holds its coordinates and a mask of those it is posted under, in units of 16 bits.
+WIDTH = COORDINATES + 2
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _CODES = np.arange(1, 257, dtype=np.uint64)
@@ -80,6 +83,11 @@ def _signature(found: np.ndarray) -> np.ndarray:
     return (least ^ least >> np.uint64(31)).astype("<u4")
 
 
+def _name(found: np.ndarray) -> int:
+    """A hash that names a set of shingles."""
+    return int(np.bitwise_xor.reduce(found * _MIX ^ found >> np.uint64(31)).astype(np.int64)) ^ len(found)
+
+
 def signatures(documents: DataFrame, size: int) -> DataFrame:
     """doc_id, number of shingles, a hash that names the set, and its signature."""
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -87,24 +95,49 @@ def signatures(documents: DataFrame, size: int) -> DataFrame:
     def run(batches):
         for batch in batches:
             sets = [shingles(words, size) for words in hashed_words(batch.column(1).to_pylist())]
-            names = [int(np.bitwise_xor.reduce(s * _MIX ^ s >> np.uint64(31)).astype(np.int64)) ^ len(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(names, pa.int64()),
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array([_name(s) for s in sets], pa.int64()),
                  pa.array([_signature(s).tobytes() for s in sets], pa.binary())],
                 names=["doc_id", "n_shingles", "entry", "signature"])
 
     return rows.mapInArrow(run, "doc_id long, n_shingles long, entry long, signature binary")
 
 
-def _post(entries: DataFrame) -> DataFrame:
-    """Each entry once for every coordinate that can be the first one a linked pair shares."""
+def frequent_marks(entries: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The `FREQUENT` most common coordinate-value pairs, in order, with their counts.
+
+    They only set the order in which an entry's pairs are posted, so the bound drops nothing.
+    """
+    def count(batches):
+        for batch in batches:
+            marks = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4").reshape(-1, COORDINATES)
+            keys, counts = np.unique(_keys(marks), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "n"])
+
+    counts = entries.select("signature").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    top = counts.where(F.col("n") > BLOCK // 16).orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas().sort_values("key")
+    return top["key"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+
+
+def _keys(marks: np.ndarray) -> np.ndarray:
+    return marks.astype(np.int64) << 8 | np.arange(COORDINATES)
+
+
+def _post(entries: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Each entry under its rarest coordinates, as many as two linked entries must share one of."""
+    common, counts = np.append(frequent[0], np.iinfo(np.int64).max), np.append(frequent[1], 0)
+
     def post(batches):
         for batch in batches:
             marks = np.frombuffer(b"".join(batch.column(2).to_pylist()), "<u4").reshape(-1, COORDINATES)
-            short = marks.astype("<u2").tobytes()
-            small = pa.array([short[i:i + 2 * COORDINATES] for i in range(0, len(short), 2 * COORDINATES)], pa.binary())
-            for i in range(COORDINATES - MATCHES + 1):
-                yield pa.RecordBatch.from_arrays([pa.array(marks[:, i].astype(np.int64) << 8 | i), *batch.columns[:2], small],
+            keys = _keys(marks)
+            at = np.searchsorted(common, keys)
+            order = np.argsort(np.where(common[at] == keys, counts[at], 0), axis=1, kind="stable")[:, :COORDINATES - MATCHES + 1]
+            posted = np.bitwise_or.reduce(np.uint32(1) << order.astype(np.uint32), axis=1)
+            short = np.hstack((marks.astype("<u2"), posted.astype("<u4")[:, None].view("<u2"))).tobytes()
+            small = pa.array([short[i:i + 2 * WIDTH] for i in range(0, len(short), 2 * WIDTH)], pa.binary())
+            for i in range(order.shape[1]):
+                yield pa.RecordBatch.from_arrays([pa.array(np.take_along_axis(keys, order[:, i:i + 1], 1)[:, 0]), *batch.columns[:2], small],
                                                  names=["key", "entry", "group", "marks"])
 
     return entries.select("entry", "group", "signature").mapInArrow(post, "key long, entry long, group long, marks binary")
@@ -117,7 +150,7 @@ def _lists(batches):
         if batch is not None:
             if not batch.num_rows:
                 continue
-            marks = np.frombuffer(b"".join(batch.column(5).to_pylist()), "<u2").reshape(-1, COORDINATES)
+            marks = np.frombuffer(b"".join(batch.column(5).to_pylist()), "<u2").reshape(-1, WIDTH)
             rows = (*(batch.column(i).to_numpy() for i in range(5)), marks)
             held = rows if held is None else tuple(np.concatenate(x) for x in zip(held, rows, strict=True))
         if held is None:
@@ -133,104 +166,167 @@ def _lists(batches):
         held = tuple(x[edges[whole]:] for x in held)
 
 
-def _meetings(left: tuple, right: tuple, most: int):
-    """Each left row's `most` best matches of other groups on the right, and whether any had more.
+def _collisions(left: tuple, right: tuple) -> np.ndarray:
+    """Equal coordinates of each left and right row of a list; 0 below `MATCHES`, within a group and for pairs met before.
 
-    Equal coordinates are counted on 16 bits, so only a pair with two earlier ones has surely met before.
+    Coordinates are compared on 16 bits, so only a pair with two earlier lists in common has surely met before.
     """
-    (keys, _, names, groups, _, marks), (_, _, others, apart, role, facing) = left, right
-    before = np.uint32((1 << int(keys[0] & 255)) - 1)
-    for at in range(0, len(names), 256):
-        here = slice(at, at + 256)
-        equal = np.packbits(marks[here, None, :] == facing[None], axis=2, bitorder="little").view("<u4")[:, :, 0]
+    before = np.uint32((1 << int(left[0][0] & 255)) - 1)
+    posted, facing = (x[5][:, COORDINATES:].copy().view("<u4")[:, 0] for x in (left, right))
+    found = np.zeros((len(left[0]), len(right[0])), np.uint8)
+    for at in range(0, len(found), 64):
+        here = slice(at, at + 64)
+        equal = np.packbits(left[5][here, None, :COORDINATES] == right[5][None, :, :COORDINATES], axis=2, bitorder="little").view("<u4")[:, :, 0]
         count = np.bitwise_count(equal)
-        count[(count < MATCHES) | (np.bitwise_count(equal & before) > 1) | (groups[here, None] == apart)
-              | ((role > 0) & (names[here, None] <= others))] = 0
-        more = count.shape[1] > most and bool(((count > 0).sum(1) > most).any())
-        if more:
-            best = np.argpartition(-count.astype(np.int8), most - 1, axis=1)[:, :most]
-            rows, best = np.repeat(np.arange(len(best)), most), best.ravel()
-            kept = count[rows, best] > 0
-            rows, best = rows[kept], best[kept]
-        else:
-            rows, best = np.nonzero(count)
-        a, b = names[here][rows], others[best]
-        yield np.maximum(a, b), np.minimum(a, b), more
-
-
-def _found(key: int, meetings, again: bool):
-    """Rows of pairs, then one that names the list if it has to be gone through again."""
-    for a, b, more in meetings:
-        again |= more
-        if len(a):
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], names=["a", "b", "again"])
-    if again:
-        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([key])], names=["a", "b", "again"])
-
-
-def first_candidates(entries: DataFrame, most: int = 4) -> DataFrame:
-    """Pairs (a, b) within each `BLOCK` neighbours of a posting list; `again` names lists that hold more.
-
-    Lists are dealt by range, so a long one spreads over several tasks.
-    """
-    def meet(batches):
-        for rows, edge in _lists(batches):
-            blocks = [tuple(x[at:at + BLOCK] for x in rows) for at in range(0, len(rows[0]), BLOCK)]
-            yield from _found(int(rows[0][0]), (m for b in blocks for m in _meetings(b, b, most)), edge or len(blocks) > 1)
+        count[(count < MATCHES) | (left[3][here, None] == right[3])
+              | (np.bitwise_count(equal & posted[here, None] & facing & before) > 1)] = 0
+        found[here] = count
+    return found
+
+
+def _joined(hit: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each linked row beside the smallest one it is linked with, directly or over others: one edge a row."""
+    rows, columns = np.flatnonzero(hit.any(1)), np.flatnonzero(hit.any(0))
+    hit, names = hit[np.ix_(rows, columns)], np.concatenate((left[rows], right[columns]))
+    distinct, label = np.unique(names, return_inverse=True)
+    top = np.int32(len(distinct))
+    a, b = np.split(label.astype(np.int32), [len(rows)])
+    while len(names):
+        nearer = np.minimum(a, np.where(hit, b, top).min(1))
+        further = np.minimum(b, np.where(hit, nearer[:, None], top).min(0))
+        if (nearer == a).all() and (further == b).all():
+            break
+        a, b = nearer, further
+    least = distinct[np.concatenate((a, b))]
+    return names[names != least], least[names != least]
 
-    rows = _post(entries).select("key", F.lit(0).alias("cell"), "entry", "group", F.lit(1).alias("role"), "marks")
-    return rows.repartitionByRange("key", "entry").sortWithinPartitions("key", "entry").mapInArrow(meet, "a long, b long, again long")
 
+def _batches(found, size: int = 1 << 14):
+    """Rows of (a, b, equal coordinates, list to go through again), gathered from many small lists."""
+    held, count = [], 0
+    for part in itertools.chain(found, [None]):
+        if part is not None:
+            held.append(part)
+            count += len(part[0])
+        if held and (part is None or count >= size):
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*held, strict=True)], names=["a", "b", "equal", "again"])
+            held, count = [], 0
 
-def further_candidates(entries: DataFrame, again: DataFrame, most: int) -> DataFrame:
-    """Pairs between the groups that still meet in the lists named by `again`.
 
-    All entries outside a list's largest group are compared with the whole list, both
-    dealt into blocks, one task for each pair of blocks.
+def _edges(a: np.ndarray, b: np.ndarray, equal=0) -> tuple[np.ndarray, ...]:
+    return a, b, np.full(len(a), equal, np.int64), np.zeros(len(a), np.int64)
+
+
+def first_candidates(posted: DataFrame) -> DataFrame:
+    """Collisions within each `BLOCK` neighbours of a posting list.
+
+    A row with `equal` above 0 is an entry's best match, one with 0 joins entries that
+    collide, directly or over others, and one without entries names in `again` a list that
+    is longer.  Lists are dealt by range, so a long one spreads over several tasks.
     """
     def meet(batches):
-        for rows, _ in _lists(batches):
-            left = rows[4] == 2
-            if left.any() and not left.all():
-                yield from _found(int(rows[0][0]), _meetings(tuple(x[left] for x in rows), tuple(x[~left] for x in rows), most), False)
-
-    posted = _post(entries).join(again, "key", "left_semi")
-    lists = posted.groupBy("key", "group").count().groupBy("key").agg(
-        F.sum("count").alias("all"), F.max("count").alias("most"), F.max_by("group", F.struct("count", "group")).alias("main"))
-    lists = lists.where("most < all").select("key", "main", F.ceil(F.col("all") / (8 * BLOCK)).alias("wide"),
-                                             F.ceil((F.col("all") - F.col("most")) / (8 * BLOCK)).alias("high"))
-    rows = posted.join(lists, "key")
-    spread, outside = F.xxhash64("entry", F.lit(3)), F.col("group") != F.col("main")
+        for rows, edge in _lists(batches):
+            for at in range(0, len(rows[0]), BLOCK):
+                block = tuple(x[at:at + BLOCK] for x in rows)
+                count = _collisions(block, block)
+                if count.any():
+                    best = count.argmax(1)
+                    most = count[np.arange(len(best)), best]
+                    a, b = block[2][most > 0], block[2][best[most > 0]]
+                    yield a, b, most[most > 0].astype(np.int64), np.zeros(len(a), np.int64)
+                    if len(count) > 2:
+                        yield _edges(*_joined(count > 0, block[2], block[2]))
+            if edge or len(rows[0]) > BLOCK:
+                yield np.zeros(1, np.int64), np.zeros(1, np.int64), np.full(1, -1), rows[0][:1]
+
+    rows = posted.select("key", F.lit(0).alias("cell"), "entry", "group", F.lit(1).alias("role"), "marks")
+    return rows.repartitionByRange("key", "entry").sortWithinPartitions("key", "entry").mapInArrow(
+        lambda batches: _batches(meet(batches)), "a long, b long, equal long, again long")
+
+
+def _dealt(rows: DataFrame, weight: str, most: int) -> DataFrame:
+    """Rows of each key dealt into cells in which all pairs of different groups meet.
+
+    The rows outside the key's largest group (role 2) face all of its rows (role 1).  A
+    cell holds about `BLOCK` rows and a weight of `most` from either side.
+    """
+    sizes = rows.groupBy("key", "group").agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("weight"))
+    sizes = sizes.groupBy("key").agg(F.sum("n").alias("n"), F.sum("weight").alias("weight"),
+                                     F.max(F.struct("n", "weight", "group")).alias("main")).where("main.n < n")
+
+    def cells(n, weight):
+        return F.ceil(F.greatest(n / BLOCK, weight / most))
+
+    sizes = sizes.select("key", F.col("main.group").alias("main"), cells(F.col("n"), F.col("weight")).alias("wide"), cells(
+        F.col("n") - F.col("main.n"), F.col("weight") - F.col("main.weight")).alias("high"))
+    spread = F.xxhash64("entry", F.lit(3))
     row, column = F.pmod(spread, "high"), F.pmod(spread, "wide")
     facing = F.transform(F.sequence(F.lit(0).cast("long"), F.col("high") - 1), lambda i: F.struct(
-        (i * F.col("wide") + column).alias("cell"), outside.cast("int").alias("role")))
+        (i * F.col("wide") + column).alias("cell"), F.lit(1).alias("role")))
     asking = F.transform(F.sequence(F.lit(0).cast("long"), F.col("wide") - 1), lambda i: F.struct(
         (row * F.col("wide") + i).alias("cell"), F.lit(2).alias("role")))
-    rows = rows.withColumn("at", F.explode(F.when(outside, F.concat(facing, asking)).otherwise(facing)))
-    return rows.select("key", "at.cell", "entry", "group", "at.role", "marks").repartition("key", "cell").sortWithinPartitions(
-        "key", "cell").mapInArrow(meet, "a long, b long, again long")
+    rows = rows.join(sizes, "key").withColumn("at", F.explode(F.when(F.col("group") != F.col("main"), F.concat(facing, asking)).otherwise(facing)))
+    return rows.withColumns({"cell": F.col("at.cell"), "role": F.col("at.role")})
 
 
-def _confirmed(pairs: DataFrame, entries: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("entry")).distinct().join(entries.select("entry", "doc_id"), "entry")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id").select(
+def further_candidates(posted: DataFrame, again: DataFrame) -> DataFrame:
+    """Edges that join the entries of different groups that collide in the lists named by `again`."""
+    def meet(batches):
+        for rows, _ in _lists(batches):
+            left, right = (tuple(x[rows[4] == role] for x in rows) for role in (2, 1))
+            if len(left[0]) and len(right[0]):
+                yield _edges(*_joined(_collisions(left, right) > 0, left[2], right[2]))
+
+    rows = _dealt(posted.join(again, "key", "left_semi").withColumn("weight", F.lit(1)), "weight", BLOCK)
+    return rows.select("key", "cell", "entry", "group", "role", "marks").repartition("key", "cell").sortWithinPartitions(
+        "key", "cell").mapInArrow(lambda batches: _batches(meet(batches)), "a long, b long, equal long, again long")
+
+
+def _sets(wanted: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    """The full shingle sets of the wanted entries, read from one document each."""
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted.select("entry", "doc_id"), "doc_id").select(
         "entry", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
     def read(batches):
         for batch in batches:
             sets = [shingles(words, size) for words in hashed_words(batch.column(1).to_pylist())]
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array([int(np.bitwise_xor.reduce(s * _MIX ^ s >> np.uint64(31)).astype(np.int64)) ^ len(s) for s in sets], pa.int64()),
-                pa.array([np.sort((s >> np.uint64(32)).astype("<u4")).tobytes() for s in sets], pa.binary())], names=["entry", "found", "set"])
-
-    sets = texts.mapInArrow(read, "entry long, found long, set binary").where("entry = found").dropDuplicates(["entry"]).select("entry", "set")
-
+                batch.column(0), pa.array([_name(s) for s in sets], pa.int64()),
+                pa.array([s.tobytes() for s in sets], pa.binary())], names=["entry", "found", "set"])
+
+    return texts.mapInArrow(read, "entry long, found long, set binary").where("entry = found").dropDuplicates(["entry"]).select("entry", "set")
+
+
+def _similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which left and right sets share `percent` of their union, from exact counts of common shingles."""
+    sizes = [np.array([len(s) for s in side]) for side in (left, right)]
+    values = [np.concatenate(side) for side in (left, right)]
+    common = np.intersect1d(*(np.unique(v) for v in values))
+    places = []
+    for value, size in zip(values, sizes, strict=True):
+        column = np.minimum(np.searchsorted(common, value), max(len(common) - 1, 0))
+        known = common[column] == value if len(common) else np.zeros(len(value), bool)
+        row, column = np.repeat(np.arange(len(size)), size)[known], column[known]
+        order = np.argsort(column, kind="stable")
+        places.append((row[order], column[order]))
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for at in range(0, len(common), 1024):
+        parts = []
+        for (row, column), size in zip(places, sizes, strict=True):
+            here = slice(*np.searchsorted(column, [at, at + 1024]))
+            parts.append(np.zeros((len(size), 1024), np.float32))
+            parts[-1][row[here], column[here] - at] = 1
+        shared += parts[0] @ parts[1].T
+    return 100 * shared.astype(np.int64) >= percent * (sizes[0][:, None] + sizes[1] - shared.astype(np.int64))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
     def compare(batches):
         for batch in batches:
             kept = []
             for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-                x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
                 both = np.concatenate((x, y))
                 both.sort(kind="stable")
                 shared = int((both[1:] == both[:-1]).sum())
@@ -242,40 +338,66 @@ def _confirmed(pairs: DataFrame, entries: DataFrame, documents: DataFrame, size:
     return rows.mapInArrow(compare, "a long, b long")
 
 
+def _between_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Edges that join groups of one cluster with similar full sets; `key` names the cluster."""
+    def compare(_, table):
+        role = table["role"].to_numpy()
+        names, groups = table["entry"].to_numpy(), table["group"].to_numpy()
+        found = [np.frombuffer(s, np.uint64) for s in table["set"].to_pylist()]
+        left, right = np.flatnonzero(role == 2), np.flatnonzero(role == 1)
+        a = b = names[:0]
+        if len(left) and len(right):
+            hit = _similar([found[i] for i in left], [found[i] for i in right], percent) & (groups[left][:, None] != groups[right])
+            a, b = _joined(hit, names[left], names[right])
+        return pa.table({"a": a, "b": b})
+
+    rows = _dealt(members, "n_shingles", 1 << 20).select("key", "cell", "role", "group", "entry").join(sets, "entry")
+    return rows.groupBy("key", "cell").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group texts whose shingle sets share `percent` of their union, directly or over others.
 
     Returns doc_id, n_shingles, component_id (the group's smallest doc_id) and entry (a
     hash of the shingle set), a row for each document.  Texts without words link with
-    nothing and keep their own id; equal texts always link.  Entries are first compared with
-    near ones in each list.  Lists that hold more are gone through again, for pairs between
-    groups that are still apart and with more partners each time, until none is left out.
+    nothing and keep their own id; equal texts always link.  Each entry's best match is
+    confirmed first, which settles most groups.  Entries that collide, directly or over
+    others, form a cluster, and where one still holds several groups, all pairs between
+    these are compared on their full sets.
     """
     spark = documents.sparkSession
     folder = work_dir(spark, "minhash")
-    signatures(documents, shingle_words).write.parquet(f"{folder}/signatures")
-    rows = spark.read.parquet(f"{folder}/signatures")
-    entries = rows.where("n_shingles > 0").groupBy("entry").agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
-    found, most, number = first_candidates(entries.withColumn("group", F.col("entry"))), 4, 0
-    groups, seen = None, None
-    while True:
-        found.distinct().write.parquet(f"{folder}/candidates{number}")
-        found = spark.read.parquet(f"{folder}/candidates{number}")
-        pairs = found.where("again is null").select("a", "b")
-        new = pairs if seen is None else pairs.join(seen, ["a", "b"], "left_anti")
-        seen = pairs if seen is None else seen.unionAll(pairs)
-        if number == 0 or not new.isEmpty():
-            _confirmed(new, entries, documents, shingle_words, percent).write.parquet(f"{folder}/links{number}")
-            more = spark.read.parquet(f"{folder}/links{number}")
-            groups = components(more if groups is None else more.unionAll(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-        again = found.where("again is not null").select(F.col("again").alias("key"))
-        if again.isEmpty():
-            break
-        known = entries.join(groups.withColumnRenamed("node", "entry"), "entry", "left").withColumn("group", F.coalesce("component", "entry"))
-        most, number = most * 16, number + 1
-        found = further_candidates(known, again, most)
-    rows = rows.drop("signature").join(groups.withColumnRenamed("node", "entry"), "entry", "left")
-    rows = rows.withColumn("group", F.coalesce("component", "entry"))
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    def grouped(links: DataFrame) -> DataFrame:
+        return components(links).select(F.col("node").alias("entry"), F.col("component").alias("group"))
+
+    rows = kept(signatures(documents, shingle_words), "signatures")
+    entries = rows.where("n_shingles > 0").groupBy("entry").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+    frequent = frequent_marks(entries)
+    found = kept(first_candidates(_post(entries.withColumn("group", F.col("entry")), frequent)), "found")
+    best = found.where("equal > 0").groupBy("a").agg(F.max(F.struct("equal", "b")).alias("best")).select(
+        F.greatest("a", "best.b").alias("a"), F.least("a", "best.b").alias("b")).distinct()
+    best = kept(best, "best")
+    wanted = best.select(F.explode(F.array("a", "b")).alias("entry")).distinct().join(entries, "entry")
+    links = kept(_confirmed(best, kept(_sets(wanted, documents, shingle_words), "sets"), percent), "links")
+    groups = kept(grouped(links), "groups")
+
+    known = entries.join(groups, "entry", "left").withColumn("group", F.coalesce("group", "entry"))
+    again = found.where("equal < 0").select(F.col("again").alias("key")).distinct()
+    further = kept(further_candidates(_post(known, frequent), again), "further")
+    clusters = grouped(found.where("equal >= 0").unionAll(further).select("a", "b").distinct()).withColumnRenamed("group", "key")
+    members = known.drop("signature").join(clusters, "entry")
+    open_ones = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("x"), F.max("group").alias("y")).where("n > 2 and x < y")
+    members = kept(members.join(open_ones.select("key"), "key", "left_semi"), "members")
+    more = kept(_between_groups(members, kept(_sets(members, documents, shingle_words), "more_sets"), percent), "more")
+    groups = grouped(links.unionAll(more))
+
+    rows = rows.drop("signature").join(groups, "entry", "left").withColumn("group", F.coalesce("group", "entry"))
     least = rows.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
     return rows.join(least, "group", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id"), "entry")
