@@ -26,6 +26,8 @@ from fieldlake.session import work_dir
 COORDINATES, MATCHES = 32, 15
 #: Rows of a posting list that are compared at once, and coordinate-value pairs whose counts are known to all tasks.
 BLOCK, FREQUENT = 1024, 1 << 16
+#: What a task finds in its posting lists.
+FOUND = "a long, least long, b long, equal long, again long"
 #: A posted row holds its coordinates and a mask of those it is posted under, in units of 16 bits.
 WIDTH = COORDINATES + 2
 _FACTORS = np.random.default_rng(11).integers(1, 2**63, COORDINATES, dtype=np.uint64) | np.uint64(1)
@@ -185,7 +187,7 @@ def _collisions(left: tuple, right: tuple) -> np.ndarray:
 
 
 def _joined(hit: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each linked row beside the smallest one it is linked with, directly or over others: one edge a row."""
+    """Each linked row, left ones first, beside the smallest one it is linked with, directly or over others."""
     rows, columns = np.flatnonzero(hit.any(1)), np.flatnonzero(hit.any(0))
     hit, names = hit[np.ix_(rows, columns)], np.concatenate((left[rows], right[columns]))
     distinct, label = np.unique(names, return_inverse=True)
@@ -197,32 +199,27 @@ def _joined(hit: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.nd
         if (nearer == a).all() and (further == b).all():
             break
         a, b = nearer, further
-    least = distinct[np.concatenate((a, b))]
-    return names[names != least], least[names != least]
+    return names, distinct[np.concatenate((a, b))]
 
 
 def _batches(found, size: int = 1 << 14):
-    """Rows of (a, b, equal coordinates, list to go through again), gathered from many small lists."""
+    """Rows of `FOUND`, gathered from many small lists."""
     held, count = [], 0
     for part in itertools.chain(found, [None]):
         if part is not None:
             held.append(part)
             count += len(part[0])
         if held and (part is None or count >= size):
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*held, strict=True)], names=["a", "b", "equal", "again"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*held, strict=True)], names=["a", "least", "b", "equal", "again"])
             held, count = [], 0
 
 
-def _edges(a: np.ndarray, b: np.ndarray, equal=0) -> tuple[np.ndarray, ...]:
-    return a, b, np.full(len(a), equal, np.int64), np.zeros(len(a), np.int64)
-
-
 def first_candidates(posted: DataFrame) -> DataFrame:
     """Collisions within each `BLOCK` neighbours of a posting list.
 
-    A row with `equal` above 0 is an entry's best match, one with 0 joins entries that
-    collide, directly or over others, and one without entries names in `again` a list that
-    is longer.  Lists are dealt by range, so a long one spreads over several tasks.
+    A row holds an entry, the smallest one that it collides with, directly or over others,
+    and its best match with their equal coordinates.  One with -1 of these names in `again`
+    a list that is longer.  Lists are dealt by range, so a long one spreads over several tasks.
     """
     def meet(batches):
         for rows, edge in _lists(batches):
@@ -230,18 +227,16 @@ def first_candidates(posted: DataFrame) -> DataFrame:
                 block = tuple(x[at:at + BLOCK] for x in rows)
                 count = _collisions(block, block)
                 if count.any():
-                    best = count.argmax(1)
-                    most = count[np.arange(len(best)), best]
-                    a, b = block[2][most > 0], block[2][best[most > 0]]
-                    yield a, b, most[most > 0].astype(np.int64), np.zeros(len(a), np.int64)
-                    if len(count) > 2:
-                        yield _edges(*_joined(count > 0, block[2], block[2]))
+                    most = count.max(1).astype(np.int64)
+                    matched = most > 0
+                    a, least = (x[:matched.sum()] for x in _joined(count > 0, block[2], block[2]))
+                    yield a, least, block[2][count.argmax(1)[matched]], most[matched], np.zeros(len(a), np.int64)
             if edge or len(rows[0]) > BLOCK:
-                yield np.zeros(1, np.int64), np.zeros(1, np.int64), np.full(1, -1), rows[0][:1]
+                yield *np.zeros((3, 1), np.int64), np.full(1, -1), rows[0][:1]
 
     rows = posted.select("key", F.lit(0).alias("cell"), "entry", "group", F.lit(1).alias("role"), "marks")
     return rows.repartitionByRange("key", "entry").sortWithinPartitions("key", "entry").mapInArrow(
-        lambda batches: _batches(meet(batches)), "a long, b long, equal long, again long")
+        lambda batches: _batches(meet(batches)), FOUND)
 
 
 def _dealt(rows: DataFrame, weight: str, most: int) -> DataFrame:
@@ -275,11 +270,12 @@ def further_candidates(posted: DataFrame, again: DataFrame) -> DataFrame:
         for rows, _ in _lists(batches):
             left, right = (tuple(x[rows[4] == role] for x in rows) for role in (2, 1))
             if len(left[0]) and len(right[0]):
-                yield _edges(*_joined(_collisions(left, right) > 0, left[2], right[2]))
+                a, least = _joined(_collisions(left, right) > 0, left[2], right[2])
+                yield a, least, *np.zeros((3, len(a)), np.int64)
 
     rows = _dealt(posted.join(again, "key", "left_semi").withColumn("weight", F.lit(1)), "weight", BLOCK)
     return rows.select("key", "cell", "entry", "group", "role", "marks").repartition("key", "cell").sortWithinPartitions(
-        "key", "cell").mapInArrow(lambda batches: _batches(meet(batches)), "a long, b long, equal long, again long")
+        "key", "cell").mapInArrow(lambda batches: _batches(meet(batches)), FOUND)
 
 
 def _sets(wanted: DataFrame, documents: DataFrame, size: int) -> DataFrame:
@@ -390,7 +386,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     known = entries.join(groups, "entry", "left").withColumn("group", F.coalesce("group", "entry"))
     again = found.where("equal < 0").select(F.col("again").alias("key")).distinct()
     further = kept(further_candidates(_post(known, frequent), again), "further")
-    clusters = grouped(found.where("equal >= 0").unionAll(further).select("a", "b").distinct()).withColumnRenamed("group", "key")
+    clusters = grouped(found.where("equal > 0").unionAll(further).select("a", F.col("least").alias("b")).distinct()).withColumnRenamed("group", "key")
     members = known.drop("signature").join(clusters, "entry")
     open_ones = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("group").alias("x"), F.max("group").alias("y")).where("n > 2 and x < y")
     members = kept(members.join(open_ones.select("key"), "key", "left_semi"), "members")
