@@ -89,3 +89,14 @@ def test_changed_documents_equal_a_fold_on_random_chains(spark):
     decided = changes.changed_documents(docs, ["league"], "table")
     assert sorted(r.batch_id for r in decided.collect()) == sorted(expected)
     assert "collect_list" not in decided._jdf.queryExecution().toString()
+
+
+def test_comparison_lists_fingerprints_without_broadcasting_them(spark):
+    rng = random.Random(3)
+    held = {b: {f for f in "abcd" if rng.random() < 0.6} for b in range(40)}
+    fps = spark.createDataFrame([(b, f) for b, s in held.items() for f in s], "batch_id long, fp string")
+    pairs = spark.createDataFrame([(b, b - 1) for b in held if b], "batch_id long, ref_id long")
+    found = changes.compare_with(fps, pairs)
+    assert "SortMergeJoin [holder" in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in found.collect()} == {
+        (b, b - 1, held[b] <= held[b - 1], held[b] >= held[b - 1]) for b in held if b}
