@@ -1,5 +1,7 @@
 """Partitioned writes replace whole partitions or nothing."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,3 +15,26 @@ def test_failed_write_leaves_stored_partitions(spark, tmp_path):
     with pytest.raises(Exception, match="stop"):
         Z.write_zone_json(broken, path, ["part"])
     assert sorted(r.id for r in spark.read.json(path).collect()) == list(range(20))
+
+
+def test_new_zone_has_the_folders_and_rows_of_a_partitioned_write(spark, tmp_path):
+    at = dt.datetime(2024, 5, 1, 3, 0, 0, 120)
+    rows = spark.createDataFrame(
+        [(1, "a", at, "l'été 1/2", 5), (2, None, at, "l'été 1/2", 5), (3, 'say "x"\n', None, "a=b: 100%", 6),
+         (4, "d", at, None, 6), (5, "e", at, "", 6)], "id long, text string, at timestamp, league string, month int")
+    Z.write_zone_json(rows, str(tmp_path / "zone"), ["league", "month"])
+    rows.write.partitionBy("league", "month").json(str(tmp_path / "plain"))
+    folders = [sorted(str(f.relative_to(tmp_path / name)) for f in (tmp_path / name).rglob("*=*/*=*")) for name in ("zone", "plain")]
+    assert folders[0] == folders[1]
+    read = [sorted(spark.read.json(str(tmp_path / name)).collect(), key=lambda r: r.id) for name in ("zone", "plain")]
+    assert read[0] == read[1] and len(read[0]) == 5
+    # Hadoop's writer would leave a checksum beside each file, at the price of several processes.
+    assert not list((tmp_path / "zone").rglob("*.crc"))
+
+
+def test_failed_first_write_leaves_no_zone(spark, tmp_path):
+    rows = spark.range(20).select(F.when(F.col("id") == 19, F.raise_error(F.lit("stop"))).otherwise(F.col("id")).cast("long").alias("id"),
+                                  (F.col("id") % 4).alias("part"))
+    with pytest.raises(Exception, match="stop"):
+        Z.write_zone_json(rows, str(tmp_path / "zone"), ["part"])
+    assert not (tmp_path / "zone").exists()
