@@ -38,3 +38,19 @@ def test_failed_first_write_leaves_no_zone(spark, tmp_path):
     with pytest.raises(Exception, match="stop"):
         Z.write_zone_json(rows, str(tmp_path / "zone"), ["part"])
     assert not (tmp_path / "zone").exists()
+
+
+def test_dated_parquet_is_written_like_a_partitioned_write(spark, tmp_path):
+    at = dt.datetime(2024, 5, 1, 3, 0, 0, 120)
+    rows = spark.createDataFrame(
+        [(1, "a", at, at, b"x", 1.5, at.date(), True), (2, None, None, None, None, None, None, None), (3, "", at, at, b"", 0.0, at.date(), False)],
+        "id long, text string, at timestamp, local timestamp_ntz, raw binary, part double, date date, flag boolean").withColumn(
+        "day", F.col("id").cast("int") % 2)
+    new, plain = str(tmp_path / "new"), str(tmp_path / "plain")
+    Z.write_refined(rows.where("day = 1"), new, ["day"])
+    Z.write_refined(rows.where("day = 0"), new, ["day"])  # another day is added to the dataset
+    rows.write.partitionBy("day").parquet(plain)
+    assert spark.read.parquet(new).schema == spark.read.parquet(plain).schema
+    assert sorted(spark.read.parquet(new).collect()) == sorted(spark.read.parquet(plain).collect())
+    assert not list((tmp_path / "new").rglob("*.crc"))
+    assert not [f for f in tmp_path.iterdir() if f.name.startswith(".")]
