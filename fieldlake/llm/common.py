@@ -79,19 +79,28 @@ def for_each_file(spark: SparkSession, count: int, read, schema: str) -> DataFra
     return spark.range(0, count, 1, max(1, count)).mapInArrow(run, schema)
 
 
+def sampling_hash(text: str) -> Column:
+    return F.xxhash64(F.lit(7), text)
+
+
 def labelled_sample(rows: DataFrame, label: str, per_label: int, *columns: str) -> DataFrame:
     """About `per_label` rows of each non-null label, chosen by a hash of the text.
 
     The share kept of a label follows from its count, so the sample's size is bounded
     at every corpus size, and reruns choose the same rows.
     """
+    return chosen_rows(rows, label, per_label, sampling_hash("text")).select(label, "text", *columns)
+
+
+def chosen_rows(rows: DataFrame, label: str, per_label: int, text_hash: Column) -> DataFrame:
+    """The rows of a labelled sample, which may have their text's `sampling_hash` in place of the text."""
     rows = rows.where(F.col(label).isNotNull())
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     keep = F.lit(False)
-    spread = F.pmod(F.xxhash64(F.lit(7), "text"), F.lit(1 << 30))
+    spread = F.pmod(text_hash, F.lit(1 << 30))
     for value, count in counts.items():
         keep = keep | ((F.col(label) == value) & (spread < int(min(1.0, per_label / count) * (1 << 30))))
-    return rows.where(keep).select(label, "text", *columns)
+    return rows.where(keep)
 
 
 def word_hashes(text: Column, end: bool = False) -> Column:

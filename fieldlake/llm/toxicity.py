@@ -102,9 +102,19 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30))))
 
 
-def train(documents: DataFrame, per_class: int = 4000) -> ToxicityModel:
-    """Fit on about `per_class` texts of each class in columns text and toxic (0 or 1)."""
-    sample = common.labelled_sample(documents.where(F.col("text").isNotNull()), "toxic", per_class)
+def train(documents: DataFrame, per_class: int = 4000, labels: DataFrame | None = None) -> ToxicityModel:
+    """Fit on about `per_class` texts of each class in columns text and toxic (0 or 1).
+
+    With `labels`, toxic is looked up there by doc_id, and no text is moved to find its label."""
+    documents = documents.where(F.col("text").isNotNull())
+    if labels is None:
+        sample = common.labelled_sample(documents, "toxic", per_class)
+    else:
+        hashed = documents.withColumn("text_hash", common.sampling_hash("text"))
+        labelled = hashed.select("doc_id", "text_hash").join(labels.select("doc_id", "toxic"), "doc_id")
+        chosen = common.chosen_rows(labelled, "toxic", per_class, F.col("text_hash")).groupBy("toxic", "text_hash").agg(
+            F.min("doc_id").alias("doc_id"))
+        sample = hashed.join(F.broadcast(chosen), ["doc_id", "text_hash"]).select("toxic", "text")
     rows = sorted(((r.text, int(r.toxic)) for r in sample.distinct().collect()), key=lambda r: (len(r[0]), r))
     return ToxicityModel([r[0] for r in rows], [r[1] for r in rows])
 
@@ -128,6 +138,6 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = common.id_remainder("doc_id", 5) == 0
     documents = common.table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("held_out", held_out)
     labels = common.table(spark, tables_dir, "labels").where("toxic in (0, 1)").select("doc_id", "toxic")
-    model = train(documents.where("not held_out").join(labels, "doc_id"))
+    model = train(documents.where("not held_out"), labels=labels)
     found = score(documents, model)
     return found.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

@@ -27,3 +27,12 @@ def test_without_labelled_texts_nothing_is_toxic(spark):
     model = toxicity.train(rows.limit(0))
     assert toxicity.score(rows, model).collect()[0].toxicity < 0.5
     assert toxicity.score(rows.limit(0), model).count() == 0
+
+
+def test_labels_are_looked_up_without_moving_texts(spark):
+    words = ["calm", "kind", "warm", "vile", "cruel", "foul"]
+    rows = [(i, f"{words[i % 3 + 3 * (i % 4 == 0)]} words number {i // 2}", int(i % 4 == 0)) for i in range(400)]
+    both = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    joined = toxicity.train(both)
+    apart = toxicity.train(both.drop("toxic"), labels=both.drop("text"))
+    assert apart.ratio == joined.ratio and apart.weights.tolist() == joined.weights.tolist()
