@@ -140,3 +140,8 @@ def test_late_load_date_takes_its_place(spark):
     check_ids(store.read())
     version = store.state().version
     assert store.merge(rows(spark, [D1, D2, D3])).version == version
+
+
+def test_cells_are_not_broadcast(spark):
+    rows = spark.range(5).selectExpr("id AS k", "DATE'2024-01-01' AS d")
+    assert "Broadcast" not in H.assign_dense_ids(rows, "d", ["k"])._jdf.queryExecution().executedPlan().toString()
