@@ -100,3 +100,16 @@ def test_comparison_lists_fingerprints_without_broadcasting_them(spark):
     assert "SortMergeJoin [holder" in found._jdf.queryExecution().executedPlan().toString()
     assert {tuple(r) for r in found.collect()} == {
         (b, b - 1, held[b] <= held[b - 1], held[b] >= held[b - 1]) for b in held if b}
+
+
+def test_fingerprints_are_compared_only_where_a_batch_can_be_contained(spark, monkeypatch):
+    compared, compare = [], changes.compare_with
+
+    def listed(fingerprints, pairs):
+        compared.extend(r["batch_id"] for r in pairs.collect())
+        return compare(fingerprints, pairs)
+
+    monkeypatch.setattr(changes, "compare_with", listed)
+    batches = [(1, 1, {"a", "b"}), (2, 2, {"a", "c"}), (3, 3, {"a", "b", "c"}), (4, 4, {"c", "b", "a"}), (5, 5, {"c"})]
+    assert decide(spark, batches) == brute_force(batches)
+    assert sorted(compared) == [4, 5]

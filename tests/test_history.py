@@ -142,6 +142,13 @@ def test_late_load_date_takes_its_place(spark):
     assert store.merge(rows(spark, [D1, D2, D3])).version == version
 
 
+def test_rows_are_shuffled_once_for_conflicts_and_versions(spark):
+    spec = H.Scd2Spec("t", keys=("k",), tracked=("v",), columns=("k", "v"), set_aside=True)
+    rows = spark.createDataFrame([("a", 1, dt.date(2024, 1, 1))], "k string, v int, load_date date")
+    versions = H.history_from_rows(H.split_conflicts(rows, spec)[0], spec)
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_cells_are_not_broadcast(spark):
     rows = spark.range(5).selectExpr("id AS k", "DATE'2024-01-01' AS d")
     assert "Broadcast" not in H.assign_dense_ids(rows, "d", ["k"])._jdf.queryExecution().executedPlan().toString()
